@@ -109,9 +109,9 @@ def format_check(spark: SparkSession, tables_dir: str, column: str = DEFAULT_CHE
 
 def format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed value of the newest delivery with its 0-based position by line."""
-    newest = number_by_ordinal(_newest(spark, tables_dir), "line_no", "position", tie_cols=["source_file"], start=0)
-    hits = rule_violations(newest, CURRENT_RULES, keep_cols=["line_no", "position"])
-    return hits.select("line_no", "column_name", "position", "value")
+    newest = number_by_ordinal(_newest(spark, tables_dir), "line_no", "_rank", tie_cols=["source_file"], start=0)
+    hits = rule_violations(newest, CURRENT_RULES, keep_cols=["line_no", "_rank"])
+    return hits.select("line_no", "column_name", F.col("_rank").alias("position"), "value")
 
 
 # -- freshness and totals ------------------------------------------------------
