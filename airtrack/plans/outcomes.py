@@ -245,10 +245,11 @@ def monthly_grid_of(visits: DataFrame, spend: DataFrame, kits: DataFrame, signup
 
 def monthly_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly performance grid: spend and impressions against visits, sign-ups and kits."""
-    return _grid(spark, tables_dir, master_rows(spark, tables_dir)).orderBy("month_of")
+    return monthly_grid_from(spark, tables_dir, master_rows(spark, tables_dir)).orderBy("month_of")
 
 
-def _grid(spark: SparkSession, tables_dir: str, master: DataFrame) -> DataFrame:
+def monthly_grid_from(spark: SparkSession, tables_dir: str, master: DataFrame) -> DataFrame:
+    """The monthly grid over a given master (stored or lazily built) and the stored outcome facts."""
     return monthly_grid_of(
         monthly_visits(spark, tables_dir),
         monthly_spend_of(master),
@@ -264,4 +265,4 @@ def monthly_grid_changes_of(grid: DataFrame) -> DataFrame:
 
 def monthly_grid_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly grid with month-over-month fractional changes (no change of cost per order)."""
-    return monthly_grid_changes_of(_grid(spark, tables_dir, master_rows(spark, tables_dir)))
+    return monthly_grid_changes_of(monthly_grid_from(spark, tables_dir, master_rows(spark, tables_dir)))
