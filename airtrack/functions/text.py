@@ -41,7 +41,12 @@ def is_blank(c: str | Column) -> Column:
 
 def mark_invalid_chars(c: str | Column) -> Column:
     """Replace every replacement character with the invalid-character marker."""
-    return F.translate(_col(c), REPLACEMENT_CHAR, INVALID_CHAR_MARK)
+    return F.replace(_col(c), F.lit(REPLACEMENT_CHAR), F.lit(INVALID_CHAR_MARK))
+
+
+def without_commas(c: str | Column) -> Column:
+    """The text with every comma (thousands separator) removed."""
+    return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
 def remove_chars(c: str | Column, chars: str) -> Column:

@@ -18,6 +18,7 @@ forms are offered instead:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,8 +72,14 @@ def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1
         raise RuntimeError(
             "number_in_order needs a shared checkpoint directory: set spark.checkpoint.dir"
         )
-    ordered = df.withColumn("_tie", F.rand(seed)).orderBy(*order, F.col("_tie")).drop("_tie")
+    # The input is kept while the range partitioner samples it and the sort
+    # reads it, and the sorted blocks while the checkpoint is written, so the
+    # input plan and the sort each run once.
+    source = df.withColumn("_tie", F.rand(seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.orderBy(*order, F.col("_tie")).drop("_tie").persist(StorageLevel.MEMORY_AND_DISK)
     fixed = ordered.checkpoint(eager=True)
+    ordered.unpersist()
+    source.unpersist()
     located = fixed.withColumns({
         "_part": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrack.functions.text import is_blank
+from airtrack.functions.text import is_blank, without_commas
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class FormatRule:
 
     def checked_text(self) -> Column:
         c = F.col(self.column)
-        return F.regexp_replace(c, ",", "") if self.ignore_commas else c
+        return without_commas(c) if self.ignore_commas else c
 
     def blank(self) -> Column:
         return is_blank(self.column)
