@@ -60,12 +60,13 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def csv_ready(df: DataFrame, decimals: int = CSV_DECIMALS) -> DataFrame:
-    """Render decimals with fixed places for a CSV hand-off; NULL stays empty."""
+    """Render decimals with fixed places for a CSV hand-off (exact decimal rescaling); NULL stays empty."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, DecimalType):
-            cols.append(F.when(F.col(f.name).isNotNull(),
-                               F.format_string(f"%.{decimals}f", F.col(f.name))).alias(f.name))
+            t = f.dataType
+            fixed = DecimalType(min(38, t.precision - t.scale + decimals), decimals)
+            cols.append(F.col(f.name).cast(fixed).cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
