@@ -200,7 +200,8 @@ def outlier_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_staging(_airings(spark, tables_dir), read_table(spark, tables_dir, "attribution"))
+    """The newest delivery as staged: typed, attributed, with unreadable-date rows held back."""
+    return build_staging(_airings(spark, tables_dir), read_table(spark, tables_dir, "attribution"), full_width=True)
 
 
 # -- catalog and parsing -----------------------------------------------------------

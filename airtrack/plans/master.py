@@ -172,9 +172,10 @@ def master_from(staging: DataFrame, legacy_log: DataFrame) -> DataFrame:
     return finish_master(unioned)
 
 
-def master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def master_rows(spark: SparkSession, tables_dir: str, full_width: bool = False) -> DataFrame:
     """The master's rows without the chronological number, for aggregating reports."""
-    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"))
+    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
+                            full_width=full_width)
     return master_from(staging, read_table(spark, tables_dir, "legacy_log"))
 
 
@@ -191,12 +192,13 @@ def number_master(master: DataFrame) -> DataFrame:
 
 def build_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full master: 64 business columns and ``row_number``."""
-    return number_master(master_rows(spark, tables_dir)).select(*MASTER_NAMES, "row_number")
+    return number_master(master_rows(spark, tables_dir, full_width=True)).select(*MASTER_NAMES, "row_number")
 
 
 def conform_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-agency staging rows in the master model."""
-    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"))
+    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
+                            full_width=True)
     return conform_current_rows(staging)
 
 

@@ -97,7 +97,7 @@ def build_and_write_master(staging: DataFrame, legacy: DataFrame, path: str) ->
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write master export, weekly and monthly grids under the newest delivery's date folder."""
     airing = read_table(spark, tables_dir, "airing_log")
-    staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
+    staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
     run = new_run_dir(spark, "bundle")
     folder = _delivery_folder(spark, newest_delivery_files(airing)[0])
     master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
@@ -150,7 +150,7 @@ def attributed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits)
     staged = master_n = weekly_n = monthly_n = None
     if passed:
         run = new_run_dir(spark, "attributed")
-        staging = build_staging(airing, attribution)
+        staging = build_staging(airing, attribution, full_width=True)
         write_csv(csv_ready(staging), f"{run}/attributed_delivery")
         staged_df = _write_parquet(staging, f"{run}/staging")
         master = build_and_write_master(staged_df, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
@@ -203,7 +203,7 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
         if not check.first()["matches"]:
             raise RuntimeError("the re-keyed file does not hold the delivery's latest airing")
         rekeyed_n = loaded.count()
-        staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
+        staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
         master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
         exported_n = _write_parquet(export_of(master), f"{run}/master_export").count()
 
