@@ -72,6 +72,19 @@ def csv_ready(df: DataFrame, decimals: int = CSV_DECIMALS) -> DataFrame:
     return df.select(*cols)
 
 
+MANIFEST = "_manifest"
+
+
+def write_manifest(spark: SparkSession, folder_dir: str, counts: dict[str, int]) -> None:
+    """Mark a publication complete: one row per written table with its row count.
+
+    A reader takes only folders that carry a manifest, so a run that failed
+    half-way leaves no table that looks published.
+    """
+    spark.createDataFrame(sorted(counts.items()), "name string, rows long").coalesce(1).write.mode(
+        "errorifexists").parquet(f"{folder_dir}/{MANIFEST}")
+
+
 def publish_reports(master: DataFrame, spark: SparkSession, tables_dir: str, folder_dir: str) -> dict[str, int]:
     """Write the master export, weekly grid and monthly grid under one folder; return their row counts.
 
@@ -82,7 +95,9 @@ def publish_reports(master: DataFrame, spark: SparkSession, tables_dir: str, fol
     plain = master.select(*MASTER_NAMES)
     weekly_out = _write_parquet(weekly_grid_changes_of(weekly_grid_of(plain)), f"{folder_dir}/weekly")
     monthly_out = _write_parquet(monthly_grid_changes_of(monthly_grid_from(spark, tables_dir, plain)), f"{folder_dir}/monthly")
-    return {"master": master_out.count(), "weekly": weekly_out.count(), "monthly": monthly_out.count()}
+    counts = {"master": master_out.count(), "weekly": weekly_out.count(), "monthly": monthly_out.count()}
+    write_manifest(spark, folder_dir, counts)
+    return counts
 
 
 def _delivery_folder(spark: SparkSession, source_file: str) -> str:
@@ -206,6 +221,7 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
         staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
         master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
         exported_n = _write_parquet(export_of(master), f"{run}/master_export").count()
+        write_manifest(spark, run, {"rekeyed": rekeyed_n, "master_export": exported_n})
 
     return spark.createDataFrame(
         [(source_file, repeated, format_errors, verdict["latest_spot_date"], passed, rekeyed_n, exported_n)],
