@@ -93,15 +93,18 @@ EARLIER_RULES = (
 )
 
 
-def rule_counts(df: DataFrame, rules, group_cols=()) -> DataFrame:
+def rule_counts(df: DataFrame, rules, group_cols=(), extra_aggs: dict | None = None) -> DataFrame:
     """Rows, blanks, errors and valid values per rule (and per group).
 
     One partial/final aggregate computes every rule's counters; ``inline``
     then emits one row per rule.  The aggregate's output has one row per
-    group, so the unpivot is cheap.
+    group, so the unpivot is cheap.  ``extra_aggs`` (name -> aggregate
+    column) ride along in the same scan and are repeated on each rule row.
     """
     group_cols = list(group_cols)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    extra_aggs = extra_aggs or {}
+    extra_names = list(extra_aggs)
+    aggs = [F.count(F.lit(1)).alias("_rows"), *[agg.alias(name) for name, agg in extra_aggs.items()]]
     for i, rule in enumerate(rules):
         aggs.append(F.count_if(rule.blank()).alias(f"_b{i}"))
         aggs.append(F.count_if(rule.error()).alias(f"_e{i}"))
@@ -115,10 +118,10 @@ def rule_counts(df: DataFrame, rules, group_cols=()) -> DataFrame:
         )
         for i, rule in enumerate(rules)
     ]))
-    exploded = summary.select(*group_cols, F.col("_rows").alias("rows"), per_rule)
+    exploded = summary.select(*group_cols, *extra_names, F.col("_rows").alias("rows"), per_rule)
     return exploded.select(
         *group_cols, "_rule_index", "column_name", "rows", "blanks", "errors",
-        (F.col("rows") - F.col("blanks") - F.col("errors")).alias("valid"),
+        (F.col("rows") - F.col("blanks") - F.col("errors")).alias("valid"), *extra_names,
     )
 
 
@@ -158,12 +161,21 @@ def repeated_keys(df: DataFrame, key: str, group_cols=()) -> DataFrame:
 def repeated_lines(df: DataFrame, file_col: str, line_col: str, key: str, content_cols) -> DataFrame:
     """Lines whose key already appeared at a smaller line number of the same file.
 
-    The first line of each key and its content come from one aggregate
+    Keys that repeat are found by a key-only count; for their lines only, the
+    first line of each key and its content come from one aggregate
     (``min_by`` over a struct, combined map-side), which is joined back to the
     lines by file and null-safe key.  A hot key is handled by AQE's skew-join
     split of the large side; no window holds a whole key in one task.
     """
     content = F.struct(*[F.col(c) for c in content_cols])
+    # A key-only count first: only lines of keys that repeat go on to the
+    # aggregate that carries whole lines.
+    repeated = (
+        df.groupBy(file_col, key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(F.col(file_col).alias("_r_file"), F.col(key).alias("_r_key"))
+    )
+    df = df.join(repeated, (F.col(file_col) == F.col("_r_file")) & F.col(key).eqNullSafe(F.col("_r_key")),
+                 "left_semi")
     firsts = (
         df.groupBy(file_col, key)
         .agg(

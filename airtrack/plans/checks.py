@@ -272,20 +272,21 @@ def gate_of(airing_log: DataFrame, rules=CURRENT_RULES, max_repeated_keys: int =
 
     Rule counts and the latest date come from one aggregate per file; the
     repeated-key surplus from a per-(file, key) count.  Both summaries have
-    one row per file before they are joined.
+    one row per file before they are joined, so the log is scanned twice.
     """
-    counts = rule_counts(airing_log, rules, ["source_file"])
+    counts = rule_counts(airing_log, rules, ["source_file"],
+                         extra_aggs={"latest_spot_date": F.max(parse_date_text("spot_date"))})
     worst = counts.groupBy("source_file").agg(
         F.max(F.coalesce(F.try_divide(F.col("errors").cast("double"), F.col("rows").cast("double")),
-                         F.lit(0.0))).alias("worst_error_share")
+                         F.lit(0.0))).alias("worst_error_share"),
+        F.first("latest_spot_date").alias("latest_spot_date"),
     )
-    latest = airing_log.groupBy("source_file").agg(F.max(parse_date_text("spot_date")).alias("latest_spot_date"))
     surplus = (
         _keyed(airing_log.select("source_file", "omd_id"))
         .groupBy("source_file", "omd_id").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("repeated_keys"))
     )
-    per_file = latest.join(surplus, "source_file").join(worst, "source_file")
+    per_file = worst.join(surplus, "source_file")
     fd = file_date("source_file")
     fresh = (F.col("latest_spot_date") >= F.date_sub(fd, max_age_days)) & (F.col("latest_spot_date") <= fd)
     passed = (
