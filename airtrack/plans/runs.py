@@ -100,6 +100,13 @@ def publish_reports(master: DataFrame, spark: SparkSession, tables_dir: str, fol
     return counts
 
 
+def _newest_file(airing: DataFrame) -> tuple[str, list[str]]:
+    files = newest_delivery_files(airing)
+    if not files:
+        raise ValueError("no delivered file name holds a YYYY-MM-DD date")
+    return files[0], files
+
+
 def _delivery_folder(spark: SparkSession, source_file: str) -> str:
     return spark.range(1).select(file_tag(F.lit(source_file))).first()[0]
 
@@ -114,7 +121,7 @@ def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     airing = read_table(spark, tables_dir, "airing_log")
     staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
     run = new_run_dir(spark, "bundle")
-    folder = _delivery_folder(spark, newest_delivery_files(airing)[0])
+    folder = _delivery_folder(spark, _newest_file(airing)[0])
     master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
     counts = publish_reports(master, spark, tables_dir, f"{run}/{folder}")
     return spark.createDataFrame(
@@ -151,8 +158,7 @@ def attributed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits)
     """
     airing = read_table(spark, tables_dir, "airing_log")
     attribution = read_table(spark, tables_dir, "attribution")
-    files = newest_delivery_files(airing)
-    source_file = files[0]
+    source_file, files = _newest_file(airing)
     newest = airing.where(F.col("source_file").isin(files))
 
     repeated = _surplus(newest)
@@ -199,8 +205,7 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
     back to confirm its latest airing date, and exports the master.
     """
     airing = read_table(spark, tables_dir, "airing_log")
-    files = newest_delivery_files(airing)
-    source_file = files[0]
+    source_file, files = _newest_file(airing)
     newest = airing.where(F.col("source_file").isin(files))
 
     repeated = _surplus(newest)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtrack.functions.names import file_date
+from airtrack.plans.staging import build_staging
 from airtrack.streaming.versions import batch_done, current_version, publish_version, read_current
 
 
@@ -59,6 +60,20 @@ def keep_newest_batch(spark: SparkSession, kept_root: str,
     return handle
 
 
+def refresh_staging(attribution: DataFrame) -> Callable[[DataFrame, str], None]:
+    """An ``on_replace`` action that rebuilds staging from the newly kept delivery.
+
+    The staged rows are written beside the kept version (``<version>-staging``),
+    so every kept delivery has exactly one staging table built from it.
+    """
+
+    def stage(kept: DataFrame, version_path: str) -> None:
+        build_staging(kept, attribution, full_width=True).write.mode("errorifexists").parquet(
+            version_path + "-staging")
+
+    return stage
+
+
 def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
                           on_replace=None, available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is read."""
