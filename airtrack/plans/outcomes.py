@@ -266,3 +266,49 @@ def monthly_grid_changes_of(grid: DataFrame) -> DataFrame:
 def monthly_grid_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly grid with month-over-month fractional changes (no change of cost per order)."""
     return monthly_grid_changes_of(monthly_grid_from(spark, tables_dir, master_rows(spark, tables_dir)))
+
+
+# -- weekly outcomes --------------------------------------------------------------------
+
+def week_start(c: str) -> F.Column:
+    """The Monday on or before a date or timestamp."""
+    return F.trunc(F.col(c).cast("date"), "week")
+
+
+def weekly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Monday-start week with a qualifying visit: TV spend against visits, registrations, sign-ups and kits.
+
+    The weekly counterpart of the monthly grid: each fact is reduced to one
+    row per week with the monthly rules (same filters, joins and TV
+    sub-channels) before the weekly tables are joined, and cost per visit,
+    kit and sign-up divide spend as doubles (NULL on a NULL or zero divisor).
+    """
+    visits = reportable_visits(spark, tables_dir).groupBy(week_start("servertimemst").alias("calendar_week")).agg(
+        F.count_if(F.coalesce(_tv_visit((CORE_BRAND, DNA_BRAND)), F.lit(False))).alias("nmuv_tv_visits"))
+    spend = master_rows(spark, tables_dir).groupBy(week_start("calendar_spotdate").alias("calendar_week")).agg(
+        F.sum("net_rate").alias("tv_spend"), F.sum("imps_000").alias("total_imps"))
+    r = read_table(spark, tables_dir, "registrations").where(F.col("registrationsiteid") == MAIN_SITE_ID)
+    regs = (
+        r.join(_promotions(spark, tables_dir), F.col("externalregistrantpromotionid") == F.col("promotionid"), "inner")
+        .groupBy(week_start("registrationdate").alias("calendar_week"))
+        .agg(F.count(F.when(is_tv_subchannel("subchannel"), F.col("prospectid"))).alias("tv_registrations"))
+    )
+    signups = new_us_signups(spark, tables_dir).groupBy(week_start("signupcreatedate").alias("calendar_week")).agg(
+        F.sum(F.when(is_tv_signup_subchannel("subchannel"), F.col("signupquantity"))).alias("tv_signups"))
+    kits = kit_sales_rows(spark, tables_dir).groupBy(week_start("ordercreatedate").alias("calendar_week")).agg(
+        F.sum(F.when(is_tv_subchannel("subchannel"), F.col("netsalesquantity"))).alias("tv_kits_sold"))
+    grid = (
+        visits.where(F.col("calendar_week").isNotNull())
+        .join(spend, "calendar_week", "left")
+        .join(regs, "calendar_week", "left")
+        .join(signups, "calendar_week", "left")
+        .join(kits, "calendar_week", "left")
+    )
+    spend_d = F.col("tv_spend").cast("double")
+    return grid.select(
+        "calendar_week", "tv_spend", "total_imps", "nmuv_tv_visits", "tv_registrations", "tv_signups",
+        "tv_kits_sold",
+        F.try_divide(spend_d, F.col("nmuv_tv_visits").cast("double")).alias("cost_per_visit"),
+        F.try_divide(spend_d, F.col("tv_kits_sold").cast("double")).alias("cpk"),
+        F.try_divide(spend_d, F.col("tv_signups").cast("double")).alias("cps"),
+    ).orderBy("calendar_week")

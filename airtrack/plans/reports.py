@@ -115,3 +115,24 @@ def network_weekly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("net_rate").alias("spend"),
         F.sum("imps_000").alias("imps"),
     )
+
+
+def creative_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creative title and month: airings, spend, impressions and attributed lift.
+
+    Titles are the master's cleaned ``creative_title`` (legacy rows have no
+    uniform title); NULL titles and NULL months form their own groups.
+    ``spend_per_lift`` divides spend by total lift as a double, NULL on a
+    NULL or zero lift.
+    """
+    g = master_rows(spark, tables_dir).groupBy(
+        "creative_title", month_of("calendar_spotdate").alias("month_of")
+    ).agg(
+        F.count(F.lit(1)).alias("spots"),
+        F.sum("net_rate").alias("tv_spend"),
+        F.sum("imps_000").alias("total_imps"),
+        F.sum("lift_total").alias("lift_total"),
+    )
+    return g.withColumn(
+        "spend_per_lift", F.try_divide(F.col("tv_spend").cast("double"), F.col("lift_total").cast("double"))
+    )

@@ -77,3 +77,13 @@ NETWORK_WEEKLY_SPEND_SQL = f"""WITH {MASTER_CTES}
 SELECT uniform_network, CAST(date_trunc('week', calendar_spotdate) AS DATE) AS calendar_week,
   count(*)::BIGINT AS spots, {_dec('sum(net_rate)')} AS spend, {_dec('sum(imps_000)')} AS imps
 FROM master WHERE calendar_spotdate IS NOT NULL GROUP BY 1, 2"""
+
+CREATIVE_PERFORMANCE_SQL = f"""WITH {MASTER_CTES}
+SELECT creative_title, month_of, spots, tv_spend, total_imps, lift_total,
+       CAST(tv_spend AS DOUBLE) / nullif(CAST(lift_total AS DOUBLE), 0) AS spend_per_lift
+FROM (
+  SELECT creative_title, CAST(date_trunc('month', calendar_spotdate) AS DATE) AS month_of,
+         count(*)::BIGINT AS spots, {_dec('sum(net_rate)')} AS tv_spend, {_dec('sum(imps_000)')} AS total_imps,
+         {_dec('sum(lift_total)')} AS lift_total
+  FROM master GROUP BY 1, 2
+)"""

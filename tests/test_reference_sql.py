@@ -53,6 +53,7 @@ CASES = {
     "monthly_spend": (reports.monthly_spend, reports_sql.MONTHLY_SPEND_SQL),
     "weekly_lift": (reports.weekly_lift, reports_sql.WEEKLY_LIFT_SQL),
     "network_weekly_spend": (reports.network_weekly_spend, reports_sql.NETWORK_WEEKLY_SPEND_SQL),
+    "creative_performance": (reports.creative_performance, reports_sql.CREATIVE_PERFORMANCE_SQL),
     "valid_visits": (outcomes.valid_visits, outcomes_sql.VALID_VISITS_SQL),
     "tv_subchannels": (outcomes.tv_subchannels, outcomes_sql.TV_SUBCHANNELS_SQL),
     "qualified_visits": (outcomes.qualified_visits, outcomes_sql.QUALIFIED_VISITS_SQL),
@@ -64,11 +65,12 @@ CASES = {
     "monthly_kits": (outcomes.monthly_kits, outcomes_sql.MONTHLY_KITS_SQL),
     "monthly_grid": (outcomes.monthly_grid, outcomes_sql.MONTHLY_GRID_SQL),
     "monthly_grid_changes": (outcomes.monthly_grid_changes, outcomes_sql.MONTHLY_GRID_CHANGES_SQL),
+    "weekly_outcomes": (outcomes.weekly_outcomes, outcomes_sql.WEEKLY_OUTCOMES_SQL),
 }
 
 # Queries whose rows come in a defined order.
 ORDERED = {"master_export", "weekly_grid", "weekly_grid_changes", "monthly_grid", "monthly_grid_changes",
-           "recent_days"}
+           "recent_days", "weekly_outcomes"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
