@@ -43,6 +43,13 @@ def keep_newest_batch(spark: SparkSession, kept_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, kept_root, batch_id):
             return
+        batch = batch.persist()
+        try:
+            _keep_if_newer(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _keep_if_newer(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("source_file").distinct().withColumn("_d", file_date("source_file")).collect()
         dated = [(r["_d"], r["source_file"]) for r in files if r["_d"] is not None]
         if not dated:

@@ -53,3 +53,16 @@ def test_rekeyed_run_and_bundle(spark, data_root):
     assert set(bundle) == {"master", "weekly", "monthly"}
     assert bundle["master"]["rows"] == loose["exported_rows"]
     assert len({r["folder"] for r in bundle.values()}) == 1
+
+
+def test_rejected_run_publishes_nothing(spark, data_root):
+    import os
+
+    tables = f"{data_root}/sf0.001"
+    root = runs.publish_root(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    out = runs.attributed_delivery_run(spark, tables, max_repeated_keys=-1).first()
+    assert out["passed"] is False
+    assert out["staged_rows"] is None and out["monthly_rows"] is None
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert after == before
