@@ -34,7 +34,7 @@ from airtrack.plans.staging import (
     NUMBER_COLUMNS,
     TITLE_COLUMNS,
     attach_lift,
-    build_staging,
+    staging_refresh,
 )
 from airtrack.sources.deliveries import (
     DELIVERED_COLUMNS,
@@ -199,11 +199,6 @@ def outlier_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest delivery as staged: typed, attributed, with unreadable-date rows held back."""
-    return build_staging(_airings(spark, tables_dir), read_table(spark, tables_dir, "attribution"), full_width=True)
-
-
 # -- catalog and parsing -----------------------------------------------------------
 
 def delivery_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

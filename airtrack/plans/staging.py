@@ -97,6 +97,9 @@ def build_staging(airing_log: DataFrame, attribution: DataFrame, full_width: boo
 
 
 def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest delivery as it is staged: 56 typed columns, 5 attribution columns, lineage."""
+    """The newest delivery as it is staged: 56 typed columns, 5 attribution columns, lineage.
+
+    Rows whose date is present but unreadable are held back.
+    """
     return build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
                          full_width=True)

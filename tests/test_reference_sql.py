@@ -13,6 +13,7 @@ from airtrack.plans import (
     outcomes_sql,
     reports,
     reports_sql,
+    staging,
     staging_sql,
 )
 
@@ -40,7 +41,7 @@ CASES = {
     "load_reconcile": (checks.load_reconcile, staging_sql.LOAD_RECONCILE_SQL),
     "attach_attribution": (checks.attach_attribution, staging_sql.ATTACH_ATTRIBUTION_SQL),
     "outlier_spots": (checks.outlier_spots, staging_sql.OUTLIER_SPOTS_SQL),
-    "staging_refresh": (checks.staging_refresh, staging_sql.STAGING_REFRESH_SQL),
+    "staging_refresh": (staging.staging_refresh, staging_sql.STAGING_REFRESH_SQL),
     "conform_current": (master.conform_current, master_sql.CONFORM_CURRENT_SQL),
     "conform_legacy": (master.conform_legacy, master_sql.CONFORM_LEGACY_SQL),
     "build_master": (master.build_master, master_sql.BUILD_MASTER_SQL),
