@@ -140,3 +140,23 @@ def write_csv(df: DataFrame, path: str, date_format: str = "MM/dd/yyyy") -> None
         .option("dateFormat", date_format)
         .csv(path)
     )
+
+
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Files in a landing folder (or glob) with size, arrival time and the date in each name.
+
+    Only file metadata is read: the ``content`` column of the binary-file
+    source is never selected, so Spark lists the files without opening them.
+    ``is_latest`` marks the file(s) whose name holds the latest date.
+    """
+    files = (
+        spark.read.format("binaryFile").load(landing)
+        .select("path", "length", "modificationTime")
+        .withColumn("file_date", file_date(F.element_at(F.split("path", "/"), -1)))
+    )
+    # One row per file, so a window over the whole listing is small.
+    latest = F.max("file_date").over(Window.partitionBy())
+    return files.select(
+        "path", "length", "modificationTime", "file_date",
+        F.coalesce(F.col("file_date") == latest, F.lit(False)).alias("is_latest"),
+    )

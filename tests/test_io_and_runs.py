@@ -66,3 +66,26 @@ def test_rejected_run_publishes_nothing(spark, data_root):
     assert out["staged_rows"] is None and out["monthly_rows"] is None
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert after == before
+
+
+def test_landed_files_and_registered_tables(spark, scratch, data_root):
+    import os
+
+    from airtrack.sources.deliveries import landed_files
+    from airtrack.sources.tables import register_tables
+
+    root = f"{scratch}/landed".removeprefix("file:")
+    os.makedirs(root)
+    # Made-up landing folder: two dated deliveries and a file without a date.
+    for name in ["Weekly Log 2019-05-27.csv", "Weekly Log 2019-06-10.csv", "notes.txt"]:
+        with open(os.path.join(root, name), "w") as f:
+            f.write("omd_id\nA1\n")
+    listing = {os.path.basename(r["path"]).replace("%20", " "): r for r in landed_files(spark, root).collect()}
+    assert set(listing) == {"Weekly Log 2019-05-27.csv", "Weekly Log 2019-06-10.csv", "notes.txt"}
+    assert [n for n, r in listing.items() if r["is_latest"]] == ["Weekly Log 2019-06-10.csv"]
+    assert listing["notes.txt"]["file_date"] is None and listing["notes.txt"]["length"] == 10
+
+    tables = f"{data_root}/sf0.001"
+    register_tables(spark, tables)
+    n = spark.sql("SELECT count(*) FROM airing_log").first()[0]
+    assert n == spark.read.parquet(f"{tables}/airing_log.parquet").count()
