@@ -1,18 +1,21 @@
 """Check every delivery file once, as it lands: the 24 format rules per file.
 
 Each micro-batch counts blanks and malformed values per (file, rule) in one
-aggregate and writes them under a folder named by the batch id; a replayed
-batch finds its folder already there and writes nothing again.
+aggregate and writes them as a new folder recorded in a pointer table only
+after the write has committed.  A replayed batch finds its batch id recorded
+and writes nothing; a batch whose write failed half-way is not recorded, so
+its replay writes it again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtrack.operators.quality import CURRENT_RULES, rule_counts
 from airtrack.streaming.ingest import delivery_stream
+from airtrack.streaming.versions import batch_done, pointer_rows, publish_version
 
 
 def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint: str, results: str,
@@ -20,12 +23,10 @@ def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint:
     """Start the checks stream; it stops after every landed file has been checked."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_done(spark, results, batch_id):
+            return
         counts = rule_counts(batch, rules, ["source_file"]).drop("_rule_index")
-        try:
-            counts.write.mode("errorifexists").parquet(f"{results}/batch={batch_id:08d}")
-        except AnalysisException as exc:
-            if "PATH_ALREADY_EXISTS" not in str(exc):
-                raise
+        publish_version(spark, results, batch_id, counts)
 
     return (
         delivery_stream(spark, landing, schema)
@@ -36,6 +37,10 @@ def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint:
     )
 
 
-def delivery_check_results(spark: SparkSession, results: str) -> DataFrame:
-    """All per-file rule counts written so far."""
-    return spark.read.parquet(results).drop("batch")
+def delivery_check_results(spark: SparkSession, results: str) -> DataFrame | None:
+    """All per-file rule counts recorded so far (one folder per checked batch)."""
+    pointers = pointer_rows(spark, results)
+    if pointers is None:
+        return None
+    paths = [r["path"] for r in pointers.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+    return spark.read.parquet(*paths)
