@@ -11,17 +11,23 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_versions"
 
 
+# Error conditions meaning that no version has been recorded yet.
+_NOTHING_RECORDED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def pointer_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """The pointer table's rows, or None before the first version is recorded."""
     try:
         return spark.read.parquet(f"{root}/{POINTER}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in _NOTHING_RECORDED:
             return None
         raise
 
