@@ -27,7 +27,7 @@ from airtrack.plans.master import MASTER_NAMES, export_of, master_from, number_m
 from airtrack.plans.outcomes import monthly_grid_changes_of, monthly_grid_from
 from airtrack.plans.reports import weekly_grid_changes_of, weekly_grid_of
 from airtrack.plans.staging import NUMBER_COLUMNS, build_staging
-from airtrack.sources.deliveries import DELIVERED_COLUMNS, newest_delivery_files, write_csv
+from airtrack.sources.deliveries import DELIVERED_COLUMNS, newest_delivery_files, read_delivery_csv, write_csv
 from airtrack.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -218,7 +218,7 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
     if passed:
         run = new_run_dir(spark, "rekeyed")
         write_csv(csv_ready(rekeyed_rows(newest)), f"{run}/rekeyed_delivery")
-        loaded = spark.read.option("header", True).option("escape", '"').csv(f"{run}/rekeyed_delivery")
+        loaded = read_delivery_csv(spark, f"{run}/rekeyed_delivery", columns=(*DELIVERED_COLUMNS, "line_no"))
         check = reconcile_of(newest, loaded.select(parse_date_text("spot_date").cast(DateType()).alias("spot_date")))
         if not check.first()["matches"]:
             raise RuntimeError("the re-keyed file does not hold the delivery's latest airing")

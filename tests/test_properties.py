@@ -102,3 +102,31 @@ def test_master_rows_add_up_and_rerun_is_stable(spark, data_root):
 def test_rule_counts_partition_the_rows(spark, data_root):
     for r in checks.rule_suite_v2(spark, f"{data_root}/odd").collect():
         assert r["valid"] + r["blanks"] + r["errors"] == r["rows"] and r["valid"] >= 0
+
+
+rule_text = st.one_of(
+    st.none(),
+    st.sampled_from(["", " ", ":30", ":300", ":45", "30", "U", "USA", "xU", "PE", "P", "National Cable ",
+                     "national cable", "8:00:00 PM", "8:00:00 PMx", "12:5:00 AM", "20:14:05", "9/4/17", "9/4/2017",
+                     "2017-09-04", "1,234.5", ",5", "-3", "N/A", "DNA", "Dna", "Syndication", "small", "C", "Z"]),
+    st.text(alphabet="0123456789:/APM ,.-USNCDa", max_size=12),
+)
+
+
+@SETTINGS
+@given(st.lists(rule_text, min_size=1, max_size=50))
+def test_rule_counts_match_python_prefix_matching(spark, values):
+    from airtrack.operators.quality import CURRENT_RULES, rule_counts
+
+    columns = sorted({r.column for r in CURRENT_RULES})
+    df = spark.createDataFrame([tuple(v for _ in columns) for v in values],
+                               ", ".join(f"{c} string" for c in columns))
+    got = {r["column_name"]: (r["blanks"], r["errors"]) for r in rule_counts(df, CURRENT_RULES).collect()}
+    for rule in CURRENT_RULES:
+        blanks = sum(1 for v in values if v is None or v == "")
+        errors = sum(
+            1 for v in values
+            if v not in (None, "")
+            and not re.match(rule.pattern, v.replace(",", "") if rule.ignore_commas else v, re.ASCII)
+        )
+        assert got[rule.column] == (blanks, errors), rule.column
