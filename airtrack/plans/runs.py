@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
@@ -233,3 +234,36 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
         "source_file string, repeated_keys long, format_errors long, latest_spot_date date, passed boolean, "
         "rekeyed_rows long, exported_rows long",
     )
+
+
+# Tables a complete report publication holds.
+PUBLISHED_TABLES = ("master", "weekly", "monthly")
+
+
+def latest_publication(spark: SparkSession, kind: str = "attributed") -> str | None:
+    """The newest complete report folder of a kind of run (``attributed`` or ``bundle``), or None.
+
+    Only folders whose manifest was written count; the manifests are listed
+    through the binary-file source without reading any content.
+    """
+    pattern = f"{publish_root(spark)}/{kind}-*/*/{MANIFEST}/*.parquet"
+    try:
+        manifests = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+        newest = manifests.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if not newest:
+        return None
+    return newest[0]["path"].rsplit(f"/{MANIFEST}/", 1)[0]
+
+
+def open_publication(spark: SparkSession, folder: str, view_prefix: str = "published_") -> dict[str, DataFrame]:
+    """Point temporary views ``<prefix>master``, ``<prefix>weekly`` and ``<prefix>monthly`` at a publication."""
+    tables = {}
+    for name in PUBLISHED_TABLES:
+        df = spark.read.parquet(f"{folder}/{name}")
+        df.createOrReplaceTempView(view_prefix + name)
+        tables[name] = df
+    return tables

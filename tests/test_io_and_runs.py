@@ -41,6 +41,11 @@ def test_attributed_run_publishes_when_gate_passes(spark, data_root):
     assert loose["staged_rows"] == checks.staging_refresh(spark, tables).count()
     assert loose["master_rows"] == loose["staged_rows"] + spark.read.parquet(f"{tables}/legacy_log.parquet").count()
     assert loose["weekly_rows"] > 0 and loose["monthly_rows"] > 0
+    folder = runs.latest_publication(spark, "attributed")
+    assert folder is not None
+    views = runs.open_publication(spark, folder)
+    assert spark.sql("SELECT count(*) FROM published_master").first()[0] == loose["master_rows"]
+    assert views["monthly"].count() == loose["monthly_rows"]
 
 
 def test_rekeyed_run_and_bundle(spark, data_root):
