@@ -18,15 +18,19 @@ from airtrack.functions.text import is_blank, without_commas
 
 @dataclass(frozen=True)
 class FormatRule:
-    """A column, the pattern its values must start with, and whether commas are ignored."""
+    """A column, the pattern its values must start with, and whether commas are ignored.
+
+    With ``whole_value`` the pattern must match the entire value instead of a prefix.
+    """
 
     column: str
     pattern: str
     ignore_commas: bool = False
+    whole_value: bool = False
 
     @property
     def anchored(self) -> str:
-        return "^(?:" + self.pattern + ")"
+        return "^(?:" + self.pattern + (")\\z" if self.whole_value else ")")
 
     def checked_text(self) -> Column:
         c = F.col(self.column)

@@ -156,3 +156,11 @@ def test_tv_subchannels(spark, sub, outcome, signup):
     df = spark.createDataFrame([(sub,)], "s string")
     r = df.select(is_tv_subchannel("s"), is_tv_signup_subchannel("s")).first()
     assert (r[0], r[1]) == (outcome, signup)
+
+
+def test_whole_value_rules_reject_trailing_text(spark):
+    df = _one_col(spark, [":30", ":300", ":30 ", "x:30"], "spotlength")
+    prefix = FormatRule("spotlength", "(:30|:15)")
+    whole = FormatRule("spotlength", "(:30|:15)", whole_value=True)
+    assert rule_counts(df, [prefix]).first()["errors"] == 1
+    assert rule_counts(df, [whole]).first()["errors"] == 3

@@ -16,6 +16,11 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     back = read_delivery_csv(spark, path, columns=("omd_id", "network")).collect()
     expected = [None if v == "" else v for v in values]
     assert [r["network"] for r in back] == expected
+    # Columns are found by header name: asking in another order, or for a missing column, still works.
+    swapped = read_delivery_csv(spark, path, columns=("network", "feed", "omd_id")).collect()
+    assert [r["network"] for r in swapped] == expected and all(r["feed"] is None for r in swapped)
+    positional = read_delivery_csv(spark, path, columns=("first", "second"), by_position=True).collect()
+    assert [r["second"] for r in positional] == expected
 
 
 def test_approx_unique_visitors_within_five_percent(spark, data_root):
