@@ -8,7 +8,7 @@ columns each report reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrack.functions.segments import (
@@ -136,3 +136,39 @@ def creative_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn(
         "spend_per_lift", F.try_divide(F.col("tv_spend").cast("double"), F.col("lift_total").cast("double"))
     )
+
+
+def daypart_code(c: str) -> Column:
+    """A daypart code as buyers compare it: trimmed and upper-cased, blank as NULL."""
+    code = F.upper(F.trim(F.col(c)))
+    return F.when(code != "", code)
+
+
+def daypart_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daypart code and week: airings, spend, impressions, lift and the code's share of the week's spend.
+
+    Codes are normalised with ``daypart_code`` so ``dr``/``P `` fall in with
+    their upper-case forms; malformed codes keep their own group rather than
+    being dropped, so the week's rows always add up to its total spend.
+    Rows without a calendar date are left out, as in the other weekly reports.
+    The share is computed over the aggregated rows (a few per week), so its
+    window shuffles only the small result, never the airings.
+    """
+    m = master_rows(spark, tables_dir).where(F.col("calendar_spotdate").isNotNull())
+    g = m.groupBy(daypart_code("dp").alias("daypart_code"), week_of("calendar_spotdate").alias("calendar_week")).agg(
+        F.count(F.lit(1)).alias("spots"),
+        F.sum("net_rate").alias("spend"),
+        F.sum("imps_000").alias("imps"),
+        F.sum("lift_total").alias("lift_total"),
+    )
+    week_spend = F.sum(F.col("spend").cast("double")).over(Window.partitionBy("calendar_week"))
+    return g.select(
+        "daypart_code",
+        "calendar_week",
+        "spots",
+        "spend",
+        "imps",
+        "lift_total",
+        F.try_divide(F.col("spend").cast("double"), F.col("lift_total").cast("double")).alias("spend_per_lift"),
+        F.try_divide(F.col("spend").cast("double"), week_spend).alias("spend_share"),
+    )

@@ -87,3 +87,16 @@ FROM (
          {_dec('sum(lift_total)')} AS lift_total
   FROM master GROUP BY 1, 2
 )"""
+
+DAYPART_SPEND_SQL = f"""WITH {MASTER_CTES},
+g AS (
+  SELECT CASE WHEN upper(trim(dp)) <> '' THEN upper(trim(dp)) END AS daypart_code,
+         CAST(date_trunc('week', calendar_spotdate) AS DATE) AS calendar_week,
+         count(*)::BIGINT AS spots, {_dec('sum(net_rate)')} AS spend, {_dec('sum(imps_000)')} AS imps,
+         {_dec('sum(lift_total)')} AS lift_total
+  FROM master WHERE calendar_spotdate IS NOT NULL GROUP BY 1, 2
+)
+SELECT daypart_code, calendar_week, spots, spend, imps, lift_total,
+       CAST(spend AS DOUBLE) / nullif(CAST(lift_total AS DOUBLE), 0) AS spend_per_lift,
+       CAST(spend AS DOUBLE) / nullif(sum(CAST(spend AS DOUBLE)) OVER (PARTITION BY calendar_week), 0) AS spend_share
+FROM g"""

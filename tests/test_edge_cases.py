@@ -14,7 +14,7 @@ from airtrack.operators.changes import with_percent_change
 from airtrack.operators.quality import CURRENT_RULES, EARLIER_RULES, FormatRule, repeated_keys, rule_counts, rule_violations
 from airtrack.plans.master import finish_master
 from airtrack.plans.outcomes import monthly_grid_of
-from airtrack.plans.reports import weekly_grid_of
+from airtrack.plans.reports import daypart_code, daypart_spend, weekly_grid_of, weekly_lift
 from airtrack.plans.staging import attach_lift
 
 
@@ -164,3 +164,24 @@ def test_whole_value_rules_reject_trailing_text(spark):
     whole = FormatRule("spotlength", "(:30|:15)", whole_value=True)
     assert rule_counts(df, [prefix]).first()["errors"] == 1
     assert rule_counts(df, [whole]).first()["errors"] == 3
+
+
+def test_daypart_codes_fold_case_and_spaces(spark):
+    rows = [("P",), ("p ",), (" P",), ("",), ("  ",), (None,), ("prime",), ("X",)]
+    df = spark.createDataFrame(rows, "dp string").select(daypart_code("dp").alias("code"))
+    assert [r.code for r in df.collect()] == ["P", "P", "P", None, None, None, "PRIME", "X"]
+
+
+def test_daypart_spend_adds_up_to_each_weeks_spend(spark, data_root):
+    tables = f"{data_root}/odd"
+    parts = daypart_spend(spark, tables)
+    by_week = parts.groupBy("calendar_week").agg(
+        F.sum("spend").alias("spend"), F.sum("spots").alias("spots"), F.sum("spend_share").alias("share")
+    )
+    weeks = {r.calendar_week: r for r in by_week.collect()}
+    lift = {r.calendar_week: r.tv_spend for r in weekly_lift(spark, tables).collect()}
+    assert set(weeks) == set(lift)
+    for week, r in weeks.items():
+        assert r.spend == lift[week]
+        if r.spend:
+            assert abs(r.share - 1.0) < 1e-9

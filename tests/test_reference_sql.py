@@ -55,6 +55,7 @@ CASES = {
     "weekly_lift": (reports.weekly_lift, reports_sql.WEEKLY_LIFT_SQL),
     "network_weekly_spend": (reports.network_weekly_spend, reports_sql.NETWORK_WEEKLY_SPEND_SQL),
     "creative_performance": (reports.creative_performance, reports_sql.CREATIVE_PERFORMANCE_SQL),
+    "daypart_spend": (reports.daypart_spend, reports_sql.DAYPART_SPEND_SQL),
     "valid_visits": (outcomes.valid_visits, outcomes_sql.VALID_VISITS_SQL),
     "tv_subchannels": (outcomes.tv_subchannels, outcomes_sql.TV_SUBCHANNELS_SQL),
     "qualified_visits": (outcomes.qualified_visits, outcomes_sql.QUALIFIED_VISITS_SQL),
