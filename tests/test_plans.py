@@ -10,7 +10,8 @@ def _plan(df) -> str:
 def test_no_python_functions_in_the_reports(spark, data_root):
     tables = f"{data_root}/sf0.001"
     for df in (reports.weekly_grid(spark, tables), outcomes.monthly_grid(spark, tables),
-               checks.rule_suite_v2(spark, tables), checks.duplicate_lines(spark, tables)):
+               checks.rule_suite_v2(spark, tables), checks.duplicate_lines(spark, tables),
+               reports.daypart_spend(spark, tables)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
