@@ -10,14 +10,14 @@ boundary parts by then are repeated.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrack.llm.rows import stored
 from airtrack.llm.text_bytes import BLOCK_BYTES, blocks, byte_view, mixed, window_hashes
 
 # Share of a string that its anchor covers: more makes fewer false meetings, less makes fewer segments.
@@ -210,21 +210,25 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id
     are runs of removed bytes.  Texts shorter than ``min_bytes`` stay whole; a null text is empty.  What is left of
     a text can end inside a character, so ``kept`` is binary.  Needs a shared checkpoint folder.
     """
-    context = docs.sparkSession.sparkContext
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text")).withColumn("_row", F.xxhash64("_id", "_text"))
     long_rows = rows.where(F.octet_length("_text") >= min_bytes)
-    folder = f"{context.getCheckpointDir().rstrip('/')}/segments-{uuid.uuid4().hex}"
-    _find_segments(long_rows, min_bytes).write.parquet(folder)
-    found = docs.sparkSession.read.parquet(folder)
-
-    kinds = found.groupBy("_anchor", "_content").agg(
-        F.count(F.lit(1)).alias("_times"), F.min(F.struct("_row", "_begin", "_strings")).alias("_one")
+    found = stored(_find_segments(long_rows, min_bytes), "segments")
+
+    # Most anchors occur once; nothing under them is repeated.
+    met = found.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
+    found = stored(found.join(met, "_anchor", "left_semi"), "met-segments")
+    several = F.count(F.lit(1)).over(Window.partitionBy("_anchor")) > 1
+    kinds = stored(
+        found.groupBy("_anchor", "_content")
+        .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("_row", "_begin", "_strings")).alias("_one"))
+        .withColumn("_several", several).select("_anchor", "_content", "_times", "_several", "_one.*"),
+        "segment-kinds",
+    )
+    partly = _compare(kinds.where("_several").drop("_several", "_times"), long_rows, min_bytes)
+    wholly = kinds.where("_times > 1").select(
+        "_anchor", "_content", F.lit(0).cast("long").alias("_from"), F.col("_strings").alias("_to")
     )
-    mixed_anchors = kinds.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_kinds")).where("_kinds > 1").select("_anchor")
-    partly = _compare(kinds.join(mixed_anchors, "_anchor").select("_anchor", "_content", "_one.*"), long_rows, min_bytes)
-    wholly = kinds.where("_times > 1").select("_anchor", "_content", F.lit(0).cast("long").alias("_from"),
-                                              F.col("_one._strings").alias("_to"))
     spans = (
         found.join(wholly.union(partly), ["_anchor", "_content"])
         .groupBy("_row")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,13 @@ def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col
     tagged = docs.withColumn("_text", text).withColumn("row_key", document_key(id_col, "_text")).drop("_text")
     kept = tagged.join(keys.select("row_key"), "row_key", "left_semi")
     return kept.dropDuplicates(["row_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write a table to a new folder beside the session's checkpoints and read it back.
+
+    Like a checkpoint it cuts the lineage and outlives executors; as Parquet it takes less space and is read by column.
+    """
+    folder = f"{df.sparkSession.sparkContext.getCheckpointDir().rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
