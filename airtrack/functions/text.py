@@ -57,9 +57,7 @@ def remove_chars(c: str | Column, chars: str) -> Column:
 def strip_title_chars(c: str | Column) -> Column:
     """A creative title as the master holds it.
 
-    Missing tokens become NULL, then apostrophes, carets and replacement
-    characters are deleted.  A title that consisted only of such characters
-    is missing too, which keeps the function idempotent.
+    Apostrophes, carets and replacement characters are deleted; if a missing
+    token is left, the title is NULL.  A second pass changes nothing.
     """
-    stripped = remove_chars(as_missing(c), TITLE_STRIP_CHARS)
-    return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
+    return as_missing(remove_chars(c, TITLE_STRIP_CHARS))

@@ -163,8 +163,7 @@ REPAIR_ENCODING_SQL = "\nUNION ALL\n".join(
 
 
 def _clean_title(c: str) -> str:
-    stripped = f"replace(replace(replace({missing(q(c))}, chr(39), ''), '^', ''), chr(65533), '')"
-    return f"(CASE WHEN {stripped} = '' THEN NULL ELSE {stripped} END)"
+    return missing(f"replace(replace(replace({q(c)}, chr(39), ''), '^', ''), chr(65533), '')")
 
 
 CLEAN_TITLES_SQL = f"""

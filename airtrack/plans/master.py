@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from airtrack.functions.segments import is_drtv, is_ntv
-from airtrack.functions.text import INVALID_CHAR_MARK, REPLACEMENT_CHAR, remove_chars
+from airtrack.functions.text import INVALID_CHAR_MARK, REPLACEMENT_CHAR, remove_chars, strip_title_chars
 from airtrack.operators.numbering import number_in_order
 from airtrack.plans.staging import build_staging
 from airtrack.sources.tables import read_table
@@ -159,10 +159,11 @@ def finish_master(unioned: DataFrame) -> DataFrame:
     """
     legacy = F.col("agency_dsc") == F.lit(LEGACY_AGENCY)
     strip = INVALID_CHAR_MARK + REPLACEMENT_CHAR
+    title = lambda c: F.when(legacy, remove_chars(c, strip)).otherwise(strip_title_chars(c))
     return unioned.withColumns({
         "imps_000_best_available": F.when(legacy, F.col("imps_000")).otherwise(F.col("imps_000_best_available")),
-        "creative_title": remove_chars("creative_title", strip),
-        "creative_title_uniform": remove_chars("creative_title_uniform", strip),
+        "creative_title": title("creative_title"),
+        "creative_title_uniform": title("creative_title_uniform"),
     })
 
 
@@ -172,10 +173,9 @@ def master_from(staging: DataFrame, legacy_log: DataFrame) -> DataFrame:
     return finish_master(unioned)
 
 
-def master_rows(spark: SparkSession, tables_dir: str, full_width: bool = False) -> DataFrame:
+def master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master's rows without the chronological number, for aggregating reports."""
-    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
-                            full_width=full_width)
+    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"))
     return master_from(staging, read_table(spark, tables_dir, "legacy_log"))
 
 
@@ -192,13 +192,12 @@ def number_master(master: DataFrame) -> DataFrame:
 
 def build_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full master: 64 business columns and ``row_number``."""
-    return number_master(master_rows(spark, tables_dir, full_width=True)).select(*MASTER_NAMES, "row_number")
+    return number_master(master_rows(spark, tables_dir)).select(*MASTER_NAMES, "row_number")
 
 
 def conform_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-agency staging rows in the master model."""
-    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
-                            full_width=True)
+    staging = build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"))
     return conform_current_rows(staging)
 
 

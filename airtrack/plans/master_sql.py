@@ -11,7 +11,7 @@ from airtrack.plans.master import (
     MASTER_COLUMNS,
     MASTER_NAMES,
 )
-from airtrack.plans.sql_fragments import q
+from airtrack.plans.sql_fragments import missing, q
 from airtrack.plans.staging_sql import STAGING_CTES
 
 
@@ -32,6 +32,11 @@ def _arm(agency: str, renames: dict, source: str, truncate: bool) -> str:
     return f"SELECT {', '.join(cols)} FROM {source}"
 
 
+def _title(c: str) -> str:
+    marks = f"replace(replace({c}, '^', ''), chr(65533), '')"
+    return f"CASE WHEN agency_dsc = '{LEGACY_AGENCY}' THEN {marks} ELSE {missing(marks)} END"
+
+
 _REST = [n for n in MASTER_NAMES if n not in ("spot_date", "agency_dsc", "omd_id")]
 _ORDER = ", ".join(f"{q(c)} ASC NULLS LAST" for c in ("spot_date", "agency_dsc", "omd_id", *_REST))
 
@@ -43,8 +48,8 @@ unioned AS (SELECT * FROM legacy_arm UNION ALL SELECT * FROM current_arm),
 master AS (
   SELECT * REPLACE (
     CASE WHEN agency_dsc = '{LEGACY_AGENCY}' THEN imps_000 ELSE imps_000_best_available END AS imps_000_best_available,
-    replace(replace(creative_title, '^', ''), chr(65533), '') AS creative_title,
-    replace(replace(creative_title_uniform, '^', ''), chr(65533), '') AS creative_title_uniform
+    {_title('creative_title')} AS creative_title,
+    {_title('creative_title_uniform')} AS creative_title_uniform
   ) FROM unioned
 ),
 numbered AS (SELECT *, row_number() OVER (ORDER BY {_ORDER})::BIGINT AS row_number FROM master)"""

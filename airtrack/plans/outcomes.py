@@ -21,7 +21,6 @@ from airtrack.functions.segments import (
     is_tv_subchannel,
 )
 from airtrack.operators.changes import with_percent_change
-from airtrack.operators.joins import broadcast_if_small
 from airtrack.plans.reports import month_of, monthly_spend_of
 from airtrack.plans.master import master_rows
 from airtrack.sources.tables import read_table
@@ -39,7 +38,7 @@ MONTHLY_GRID_COLUMNS = (
 
 
 def _promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, tables_dir, "promotions").select("promotionid", "subchannel"))
+    return read_table(spark, tables_dir, "promotions").select("promotionid", "subchannel")
 
 
 # -- visits ------------------------------------------------------------------------
@@ -143,11 +142,11 @@ def monthly_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_us_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign-ups of new-programme, US, typed subscriptions with their promotion's sub-channel."""
     s = read_table(spark, tables_dir, "subscriptions").where(F.col("subscriptiontypeid").isNotNull())
-    programs = broadcast_if_small(
+    programs = (
         read_table(spark, tables_dir, "program_groups")
         .where(F.col("programinparentdescription") == "New").select(F.col("programinid").alias("_programinid"))
     )
-    countries = broadcast_if_small(
+    countries = (
         read_table(spark, tables_dir, "countries")
         .where(F.col("countrysubregiondescription") == "US").select(F.col("countryid").alias("_countryid"))
     )
@@ -188,9 +187,9 @@ def kit_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     defined; the SKU list is deduplicated nowhere.
     """
     sales = read_table(spark, tables_dir, "net_sales").where(F.col("siteid") == MAIN_SITE_ID)
-    products = broadcast_if_small(read_table(spark, tables_dir, "products").select(
+    products = (read_table(spark, tables_dir, "products").select(
         F.col("productid").alias("_productid"), "sku"))
-    skus = broadcast_if_small(read_table(spark, tables_dir, "reportable_skus").select(F.col("sku").alias("_sku")))
+    skus = read_table(spark, tables_dir, "reportable_skus").select(F.col("sku").alias("_sku"))
     promos = _promotions(spark, tables_dir).withColumnRenamed("promotionid", "_promotionid")
     return (
         sales.join(promos, F.col("promotionid") == F.col("_promotionid"), "inner")

@@ -120,7 +120,7 @@ def build_and_write_master(staging: DataFrame, legacy: DataFrame, path: str) ->
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write master export, weekly and monthly grids under the newest delivery's date folder."""
     airing = read_table(spark, tables_dir, "airing_log")
-    staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
+    staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
     run = new_run_dir(spark, "bundle")
     folder = _delivery_folder(spark, _newest_file(airing)[0])
     master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
@@ -172,7 +172,7 @@ def attributed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits)
     staged = master_n = weekly_n = monthly_n = None
     if passed:
         run = new_run_dir(spark, "attributed")
-        staging = build_staging(airing, attribution, full_width=True)
+        staging = build_staging(airing, attribution)
         write_csv(csv_ready(staging), f"{run}/attributed_delivery")
         staged_df = _write_parquet(staging, f"{run}/staging")
         master = build_and_write_master(staged_df, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
@@ -195,7 +195,7 @@ def rekeyed_rows(newest: DataFrame) -> DataFrame:
     cols = [F.col("_seq").alias("omd_id")]
     for c in DELIVERED_COLUMNS[1:]:
         cols.append(parse_number_text(c).alias(c) if c in NUMBER_COLUMNS else F.col(c))
-    return numbered.select(*cols, "line_no")
+    return numbered.select(*cols).orderBy("omd_id")
 
 
 def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) -> DataFrame:
@@ -219,12 +219,12 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
     if passed:
         run = new_run_dir(spark, "rekeyed")
         write_csv(csv_ready(rekeyed_rows(newest)), f"{run}/rekeyed_delivery")
-        loaded = read_delivery_csv(spark, f"{run}/rekeyed_delivery", columns=(*DELIVERED_COLUMNS, "line_no"))
+        loaded = read_delivery_csv(spark, f"{run}/rekeyed_delivery")
         check = reconcile_of(newest, loaded.select(parse_date_text("spot_date").cast(DateType()).alias("spot_date")))
         if not check.first()["matches"]:
             raise RuntimeError("the re-keyed file does not hold the delivery's latest airing")
         rekeyed_n = loaded.count()
-        staging = build_staging(airing, read_table(spark, tables_dir, "attribution"), full_width=True)
+        staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
         master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
         exported_n = _write_parquet(export_of(master), f"{run}/master_export").count()
         write_manifest(spark, run, {"rekeyed": rekeyed_n, "master_export": exported_n})

@@ -24,7 +24,7 @@ from airtrack.sources.deliveries import (
     attribution_scan,
     newest_delivery,
 )
-from airtrack.sources.tables import read_table, spread_small_scan
+from airtrack.sources.tables import read_table
 
 # Delivered date columns (month-first text).
 DATE_COLUMNS = ("spot_date", "week_of", "month", "calendar_spotdate", "calendar_month")
@@ -50,7 +50,7 @@ def typed_column(c: str) -> Column:
     if c in NUMBER_COLUMNS:
         return parse_number_text(c).alias(c)
     if c in TITLE_COLUMNS:
-        return mark_invalid_chars(remove_chars(as_missing(c), "'")).alias(c)
+        return mark_invalid_chars(as_missing(remove_chars(c, "'"))).alias(c)
     return mark_invalid_chars(as_missing(c)).alias(c)
 
 
@@ -77,18 +77,9 @@ def attach_lift(rows: DataFrame, lifts: DataFrame) -> DataFrame:
     return left.join(right, F.col("_key").eqNullSafe(F.col("_r_key")), "left").drop("_key", "_r_key")
 
 
-def build_staging(airing_log: DataFrame, attribution: DataFrame, full_width: bool = False) -> DataFrame:
-    """The staged rows for the newest delivery: typed, attributed, date-checked.
-
-    ``full_width`` tells that every staged column will be computed (the
-    master and the publishing runs), so an under-split delivery scan is
-    spread over the cluster's cores before the text is parsed; reports that
-    read a handful of columns leave the scan as it is.
-    """
-    newest = newest_delivery(airing_log)
-    if full_width:
-        newest = spread_small_scan(newest)
-    newest = without_date_rejects(newest)
+def build_staging(airing_log: DataFrame, attribution: DataFrame) -> DataFrame:
+    """The staged rows for the newest delivery: typed, attributed, date-checked."""
+    newest = without_date_rejects(newest_delivery(airing_log))
     attributed = attach_lift(newest, attribution_scan(attribution))
     return attributed.select(
         *[typed_column(c) for c in DELIVERED_COLUMNS],
@@ -101,5 +92,4 @@ def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows whose date is present but unreadable are held back.
     """
-    return build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"),
-                         full_width=True)
+    return build_staging(read_table(spark, tables_dir, "airing_log"), read_table(spark, tables_dir, "attribution"))

@@ -9,22 +9,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer partitions than the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a table written as
-    one row group is read by one task however many cores are free.  Delivered
-    airing text is parsed column by column (dates, numbers, format rules), so
-    that one task would do all of it.  At scale the log spans many files and
-    row groups and this is a no-op; only an under-split scan pays one
-    round-robin shuffle.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 # The stored tables of the airing-log model.
 TABLES = (
     "airing_log", "attribution", "legacy_log", "visit_log", "registrations", "subscriptions", "net_sales",

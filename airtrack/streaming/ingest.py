@@ -1,8 +1,8 @@
 """Stream delivered airing files as they land and keep the newest delivery staged.
 
-Deliveries are full snapshots, so the kept rows are *replaced* by a file
-whose name carries a later date and are never appended to.  A file that
-lands late with an earlier date is read (and checkpointed as seen) but
+Deliveries are full snapshots, so the kept rows are *replaced* by a delivery
+whose name carries a later date.  A delivery may land as several files, which
+belong together.  A file that lands late with an earlier date is read (and checkpointed as seen) but
 changes nothing.  After each replacement the staging rows are rebuilt from
 the kept delivery.  The stream's checkpoint records which files were read,
 so a restarted stream reads only files that arrived since, each once.
@@ -18,7 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtrack.functions.names import file_date
 from airtrack.plans.staging import build_staging
-from airtrack.streaming.versions import batch_done, current_version, publish_version, read_current
+from airtrack.streaming.versions import pointer_rows, record_version, write_version
+
+
+# The landed file that a streamed row was read from.
+LANDED_FILE = "_landed_file"
 
 
 def delivery_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -28,55 +32,71 @@ def delivery_stream(spark: SparkSession, landing: str, schema, files_per_batch:
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
         .parquet(landing)
+        .withColumn(LANDED_FILE, F.col("_metadata.file_path"))
     )
 
 
-def keep_newest_batch(spark: SparkSession, kept_root: str,
+def new_rows(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The rows of landed files that no recorded version holds yet."""
+    rows = pointer_rows(spark, root)
+    if rows is None:
+        return batch
+    return batch.join(rows.select(F.explode("inputs").alias(LANDED_FILE)).distinct(), LANDED_FILE, "left_anti")
+
+
+def landed_files(batch: DataFrame) -> list[str]:
+    """Landed files of one micro-batch; their number is bounded by ``files_per_batch``."""
+    return [r[0] for r in batch.select(LANDED_FILE).distinct().collect()]
+
+
+def keep_newest_batch(spark: SparkSession, kept_root: str, stream: str,
                       on_replace: Callable[[DataFrame, str], None] | None = None):
     """A ``foreachBatch`` handler that keeps the delivery with the latest name date.
 
-    Within a batch only the file(s) with the greatest name date are
-    candidates (the distinct file names of one batch are few); they replace
-    the kept delivery only when their date is later than the kept one's.
+    A delivery may land as several files.  Files with a later name date
+    replace what is kept, files with the same one are added to it, older ones
+    change nothing.  ``on_replace`` gets the whole delivery after each change;
+    the change counts only once that has succeeded, so a failed batch is
+    tried again as a whole.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, kept_root, batch_id):
-            return
-        batch = batch.persist()
+        batch = new_rows(spark, kept_root, batch).persist()
         try:
-            _keep_if_newer(batch, batch_id)
+            best_date = batch.agg(F.max(file_date("source_file"))).first()[0]
+            parts = kept_parts(spark, kept_root)
+            if best_date is None or (parts and best_date < parts[0]["label_date"]):
+                return
+            rows = batch.where(file_date("source_file") == F.lit(best_date))
+            path = write_version(kept_root, batch_id, rows.drop(LANDED_FILE))
+            if on_replace is not None:
+                same = [p["path"] for p in parts if p["label_date"] == best_date]
+                on_replace(spark.read.parquet(*same, path), path)
+            record_version(spark, kept_root, stream, batch_id, path, best_date, landed_files(rows))
         finally:
             batch.unpersist()
 
-    def _keep_if_newer(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("source_file").distinct().withColumn("_d", file_date("source_file")).collect()
-        dated = [(r["_d"], r["source_file"]) for r in files if r["_d"] is not None]
-        if not dated:
-            return
-        best_date = max(d for d, _ in dated)
-        kept = current_version(spark, kept_root)
-        if kept is not None and kept["label_date"] is not None and best_date <= kept["label_date"]:
-            return
-        names = sorted(f for d, f in dated if d == best_date)
-        rows = batch.where(F.col("source_file").isin(names))
-        path = publish_version(spark, kept_root, batch_id, rows, label=names[0], label_date=best_date)
-        if on_replace is not None:
-            on_replace(spark.read.parquet(path), path)
-
     return handle
 
 
+def kept_parts(spark: SparkSession, kept_root: str) -> list:
+    """Recorded parts of the newest delivery: as many as the files it landed in."""
+    rows = pointer_rows(spark, kept_root)
+    if rows is None:
+        return []
+    newest = rows.agg(F.max("label_date").alias("label_date"))
+    return rows.join(newest, "label_date").select("path", "label_date").collect()
+
+
 def refresh_staging(attribution: DataFrame) -> Callable[[DataFrame, str], None]:
     """An ``on_replace`` action that rebuilds staging from the newly kept delivery.
 
-    The staged rows are written beside the kept version (``<version>-staging``),
-    so every kept delivery has exactly one staging table built from it.
+    The staged rows are written beside the part that completed them
+    (``<version>-staging``).
     """
 
     def stage(kept: DataFrame, version_path: str) -> None:
-        build_staging(kept, attribution, full_width=True).write.mode("errorifexists").parquet(
-            version_path + "-staging")
+        build_staging(kept, attribution).write.mode("errorifexists").parquet(version_path + "-staging")
 
     return stage
 
@@ -86,7 +106,7 @@ def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is read."""
     writer = (
         delivery_stream(spark, landing, schema)
-        .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, on_replace))
+        .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, checkpoint, on_replace))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,4 +115,5 @@ def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint:
 
 def kept_delivery(spark: SparkSession, kept_root: str) -> DataFrame | None:
     """The delivery rows currently kept, or None before any file has been read."""
-    return read_current(spark, kept_root)
+    parts = kept_parts(spark, kept_root)
+    return spark.read.parquet(*[p["path"] for p in parts]) if parts else None

@@ -1,14 +1,16 @@
 """Versioned result folders written by streaming sinks.
 
 A micro-batch never changes what an earlier batch wrote: it writes a new,
-uniquely named version folder and then appends one row naming it to a small
-pointer table.  Readers take the newest pointer row.  A batch replayed after
-a failure finds its batch id in the pointer table and does nothing, so each
-batch takes effect exactly once.
+uniquely named folder and, once all that follows from it has succeeded,
+appends one row naming it to a small pointer table.  The row also names the
+stream (by its checkpoint folder), the batch and the files that were read, so
+a replayed batch does nothing, and another stream's batches are not mistaken
+for it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 
 POINTER = "_versions"
 
+POINTER_SCHEMA = (
+    "stream string, batch_id long, recorded_at timestamp, path string, label_date date, inputs array<string>"
+)
 
 # Error conditions meaning that no version has been recorded yet.
 _NOTHING_RECORDED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
@@ -32,30 +37,31 @@ def pointer_rows(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def current_version(spark: SparkSession, root: str):
-    """The newest pointer row (batch_id, path, label, label_date), or None before the first version."""
+def batch_done(spark: SparkSession, root: str, stream: str, batch_id: int) -> bool:
+    """Whether this batch of this stream has been recorded."""
     rows = pointer_rows(spark, root)
-    if rows is None:
-        return None
-    return rows.orderBy(F.col("batch_id").desc()).limit(1).first()
-
-
-def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    rows = pointer_rows(spark, root)
-    return rows is not None and rows.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+    return rows is not None and not rows.where(same).isEmpty()
 
 
-def publish_version(spark: SparkSession, root: str, batch_id: int, df: DataFrame, label: str | None = None,
-                    label_date=None) -> str:
-    """Write ``df`` as a new version folder, then record it in the pointer table."""
+def write_version(root: str, batch_id: int, df: DataFrame) -> str:
+    """Write ``df`` as a new folder, which nobody reads before it is recorded."""
     path = f"{root}/v{batch_id:08d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame(
-        [(batch_id, path, label, label_date)], "batch_id long, path string, label string, label_date date"
-    ).coalesce(1).write.mode("append").parquet(f"{root}/{POINTER}")
     return path
 
 
+def record_version(spark: SparkSession, root: str, stream: str, batch_id: int, path: str, label_date=None,
+                   inputs=()) -> None:
+    """Make a written folder count."""
+    row = (stream, batch_id, dt.datetime.now(), path, label_date, list(inputs))
+    spark.createDataFrame([row], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{POINTER}")
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    v = current_version(spark, root)
-    return None if v is None else spark.read.parquet(v["path"])
+    """The version recorded last."""
+    rows = pointer_rows(spark, root)
+    if rows is None:
+        return None
+    last = rows.orderBy(F.col("recorded_at").desc(), F.col("batch_id").desc()).first()
+    return spark.read.parquet(last["path"])

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtrack.functions.segments import MAIN_SITE_ID
-from airtrack.operators.joins import broadcast_if_small
 from airtrack.plans.outcomes import monthly_visits_of, valid_visits_of
-from airtrack.streaming.versions import batch_done, publish_version, read_current
+from airtrack.streaming.versions import batch_done, read_current, record_version, write_version
 
 
 def reportable_visit_stream(visits: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def reportable_visit_stream(visits: DataFrame, promotions: DataFrame) -> DataFra
         & F.col("entrypagenameid").isNotNull()
         & F.col("entryusertypeid").isNotNull()
     )
-    promos = broadcast_if_small(promotions.select(F.col("promotionid").alias("_promotionid"), "subchannel"))
+    promos = promotions.select(F.col("promotionid").alias("_promotionid"), "subchannel")
     return v.join(promos, F.col("firstpromotionid") == F.col("_promotionid"), "inner").drop("_promotionid")
 
 
@@ -38,8 +37,8 @@ def start_monthly_visits(spark: SparkSession, landing: str, schema, promotions:
     counts = monthly_visits_of(reportable_visit_stream(visits, promotions))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch_done(spark, result_root, batch_id):
-            publish_version(spark, result_root, batch_id, batch)
+        if not batch_done(spark, result_root, checkpoint, batch_id):
+            record_version(spark, result_root, checkpoint, batch_id, write_version(result_root, batch_id, batch))
 
     return (
         counts.writeStream.outputMode("complete")

@@ -72,12 +72,12 @@ def test_date_text_parsing(spark):
 
 def test_title_cleaning_removes_only_three_characters_and_is_idempotent(spark):
     # Made-up titles with an apostrophe, a replacement character, a caret and other punctuation.
-    titles = ["Dad's", "A�B", "a^b", "“Quoted” – dash é", "'^", "N/A", None]
+    titles = ["Dad's", "A�B", "a^b", "“Quoted” – dash é", "'^", "N/A", None, "N'/A", "'"]
     df = _one_col(spark, titles, "t")
     once = df.select(strip_title_chars("t").alias("t"))
     twice = once.select(strip_title_chars("t").alias("t"))
     got = [r[0] for r in once.collect()]
-    assert got == ["Dads", "AB", "ab", "“Quoted” – dash é", None, None, None]
+    assert got == ["Dads", "AB", "ab", "“Quoted” – dash é", None, None, None, None, None]
     assert got == [r[0] for r in twice.collect()]
 
 

@@ -30,5 +30,9 @@ def test_visit_filters_reach_the_parquet_scan(spark, data_root):
 
 def test_master_numbering_has_no_single_partition_window(spark, data_root):
     df = master.build_master(spark, f"{data_root}/sf0.001")
-    plan = _plan(df)
-    assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[1][:200]
+    lines = _plan(df).splitlines()
+    # Only the offsets, one row per partition, may pass through a single task.
+    for place, line in enumerate(lines):
+        if "SinglePartition" in line:
+            assert "_part" in line or any("_part" in above for above in lines[max(0, place - 3) : place])
+        assert not ("Window" in line and "row_number()" in line)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airtrack.operators.quality import CURRENT_RULES, rule_counts
@@ -31,7 +33,7 @@ def test_ingest_keeps_newest_named_delivery_across_restarts(spark, scratch):
     ]
     replaced = []
     for i, df in enumerate(files):
-        df.coalesce(1).write.parquet(f"{root}/landing/{i:05d}")
+        df.repartition(3).write.parquet(f"{root}/landing/{i:05d}")
         # Stop and restart from the checkpoint after every arrival.
         q = start_delivery_ingest(spark, f"{root}/landing/*", df.schema, f"{root}/checkpoint", f"{root}/kept",
                                   on_replace=lambda kept, path: replaced.append(path))
@@ -39,7 +41,49 @@ def test_ingest_keeps_newest_named_delivery_across_restarts(spark, scratch):
     kept = kept_delivery(spark, f"{root}/kept")
     assert sorted(r["source_file"] for r in kept.select("source_file").distinct().collect()) == ["Log 2019-06-10.csv"]
     assert kept.count() == 5
-    assert len(replaced) == 2
+    assert kept.select("line_no").distinct().count() == 5
+    assert len(replaced) > 2  # every part of a kept delivery
+
+
+def test_parts_of_one_delivery_belong_together(spark, scratch):
+    root = f"{scratch}/parts"
+    new = _delivery(spark, "Log 2019-06-10.csv", 9, dt.datetime(2019, 6, 11))
+    old = _delivery(spark, "Log 2019-06-03.csv", 4, dt.datetime(2019, 6, 12))
+    arrivals = [new.where("line_no < 5"), old, new.where("line_no between 5 and 7"), new.where("line_no > 7")]
+    for i, df in enumerate(arrivals):
+        df.coalesce(1).write.parquet(f"{root}/landing/{i:05d}")
+        start_delivery_ingest(spark, f"{root}/landing/*", df.schema, f"{root}/cp", f"{root}/kept").awaitTermination()
+        start_delivery_checks(spark, f"{root}/landing/*", df.schema, f"{root}/cp2", f"{root}/out").awaitTermination()
+    assert sorted(r.line_no for r in kept_delivery(spark, f"{root}/kept").collect()) == list(range(2, 11))
+    counts = delivery_check_results(spark, f"{root}/out")
+    assert counts.count() == 2 * len(CURRENT_RULES)
+    assert {r["rows"] for r in counts.where(F.col("source_file") == "Log 2019-06-10.csv").collect()} == {9}
+
+
+def test_failed_staging_is_tried_again_and_a_new_stream_is_heard(spark, scratch):
+    root = f"{scratch}/retry"
+    a = _delivery(spark, "Log 2019-06-03.csv", 3, dt.datetime(2019, 6, 4))
+    a.coalesce(1).write.parquet(f"{root}/landing/0")
+    staged, failures = [], [RuntimeError("staging fails once")]
+
+    def stage(kept, path):
+        if failures:
+            raise failures.pop()
+        staged.append(kept.count())
+
+    def run(checkpoint):
+        start_delivery_ingest(spark, f"{root}/landing/*", a.schema, f"{root}/{checkpoint}", f"{root}/kept",
+                              on_replace=stage).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run("cp")
+    assert kept_delivery(spark, f"{root}/kept") is None
+    run("cp")
+    assert staged == [3]
+    _delivery(spark, "Log 2019-06-10.csv", 5, dt.datetime(2019, 6, 11)).coalesce(1).write.parquet(f"{root}/landing/1")
+    run("another")  # reads both files again from the start
+    assert staged == [3, 5]
+    assert kept_delivery(spark, f"{root}/kept").count() == 5
 
 
 def test_delivery_checks_count_each_file_once(spark, scratch):
