@@ -1,10 +1,10 @@
-"""Byte-level BPE encoding by a lazily built finite-state transducer, and streaming decoding.
+"""Byte-level BPE encoding by a lazily determinised finite-state transducer, and streaming decoding.
 
 A sequence of tokens is what BPE makes of its bytes exactly when each token is reachable and each neighbouring
-pair is compatible: no merge across their border would have come before the merges that built them.  The
-transducer reads a piece byte by byte.  A state is a set of open readings (the last token, the bytes of one not yet
-ended), and tells which token ends at the byte just read; tokens are settled once no open reading reaches back to
-them, at most the longest token's length later.  States and transitions are made when a text first needs them.
+pair is compatible: no merge across their border would have come before the merges that built them.  So the merges
+make up a transducer whose states are tokens, with an arc between each compatible pair.  Arcs are worked out when a
+text first needs them.  The bytes ahead leave several arcs open; the longest is followed, and given up if it leads
+nowhere, which shows after a bounded number of bytes.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Beyond these a worker forgets pieces or transitions and builds them anew as needed.
-MAX_PIECES = 400_000
-MAX_TRANSITIONS = 250_000
+# Beyond these a worker forgets pieces or arcs and works them out anew as needed.
+MAX_PIECES = 200_000
+MAX_ARCS = 500_000
 
 _NEVER = 1 << 62
 _START = -1
@@ -36,40 +36,22 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-class _State:
-    """Open readings of a piece so far: the last token of each, and the bytes read since it ended."""
-
-    __slots__ = ("readings", "token", "step")
-
-    def __init__(self, readings: tuple[tuple[int, bytes], ...]):
-        self.readings = readings
-        # Exactly one reading has just ended a token.
-        self.token = next(token for token, begun in readings if not begun)
-        self.step: dict[int, _State] = {}
-
-
 class Encoder:
     """BPE over pieces of a text, with the tokens that merging by rank gives."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.begun = {token[:k] for token in ranks for k in range(1, len(token))}
         self.edges: dict[int, tuple[list, list] | None] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
-        self._reset()
-
-    def _reset(self) -> None:
-        self.states: dict[tuple, _State] = {}
-        self.transitions = 0
-        self.start = self._state(((_START, b""),))
-
-    def _state(self, readings: tuple) -> _State:
-        if readings not in self.states:
-            self.states[readings] = _State(readings)
-        return self.states[readings]
+        # Lengths of the tokens that begin with some three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {begin: sorted(found, reverse=True) for begin, found in lengths.items()}
 
     def _merged(self, piece: bytes) -> list[tuple[bytes, list, list]]:
         """Merge a short piece by rank.  Each part comes with its left and right edge: every part that stood at that
@@ -97,48 +79,42 @@ class Encoder:
         A merge over the border happens if its rank comes before the merge that ends either of its parts; of equal
         ranks the left one comes first.
         """
-        if (left, right) not in self.pairs:
+        if (left, right) not in self.arcs:
             own, other = self._edges(left) if left != _START else ([], []), self._edges(right)
-            self.pairs[left, right] = own is not None and other is not None and not any(
+            self.arcs[left, right] = own is not None and other is not None and not any(
                 (rank := self.ranks.get(a + b, _NEVER)) < until_a and rank <= until_b and rank < _NEVER
                 for a, until_a in own[1] for b, until_b in other[0]
             )
-        return self.pairs[left, right]
-
-    def _grow(self, state: _State, byte: int) -> _State:
-        """The state after one more byte, made on its first use."""
-        readings = []
-        for last, begun in state.readings:
-            now = begun + bytes((byte,))
-            token = self.ranks.get(now)
-            if token is not None and self.compatible(last, token):
-                readings.append((token, b""))
-            if now in self.begun:
-                readings.append((last, now))
-        self.transitions += 1
-        state.step[byte] = new = self._state(tuple(readings))
-        return new
+        return self.arcs[left, right]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Tokens of one piece; a piece that is a token itself stays whole.
 
-        After each byte the state tells the token that ends there if the piece does.  A later byte can replace
-        only tokens as far back as the longest token reaches, so the tokens are read off from the end.
+        Each position can be reached in one way only, so one that led nowhere is never tried again.
         """
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if self.transitions > MAX_TRANSITIONS:
-            self._reset()
-            self.pairs.clear()
-        state, ending = self.start, []
-        for byte in piece:
-            state = state.step.get(byte) or self._grow(state, byte)
-            ending.append(state.token)
-        out = []
-        while ending:
-            out.append(ending[-1])
-            del ending[-len(self.tokens[out[-1]]) :]
-        return out[::-1]
+        ranks, arcs = self.ranks, self.arcs
+        if piece in ranks:
+            return [ranks[piece]]
+        if len(arcs) > MAX_ARCS:
+            arcs.clear()
+        path, begins, at, closed = [_START], [], 0, set()
+        while at < len(piece):
+            for length in self.lengths.get(piece[at : at + 3], (2, 1)):
+                ahead = piece[at : at + length]
+                token = ranks.get(ahead)
+                if token is None or at + len(ahead) in closed:
+                    continue
+                arc = arcs.get((path[-1], token))
+                if arc or arc is None and self.compatible(path[-1], token):
+                    path.append(token)
+                    begins.append(at)
+                    at += len(ahead)
+                    break
+            else:
+                closed.add(at)
+                path.pop()
+                at = begins.pop()
+        return path[1:]
 
     def encode(self, text: str) -> bytes:
         """Tokens of a text, split into pieces first, as 32-bit integers."""
