@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,8 +24,13 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Beyond these a worker forgets pieces or arcs and works them out anew as needed.
-MAX_PIECES = 200_000
+# The same split for texts of ASCII alone, where the standard library's faster module can do it.
+ASCII_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+
+# Beyond these a worker forgets pieces it hasn't met lately, or arcs, and works them out anew as needed.
+MAX_PIECES = 150_000
 MAX_ARCS = 500_000
 
 _NEVER = 1 << 62
@@ -45,7 +51,9 @@ class Encoder:
         self.edges: dict[int, tuple[list, list] | None] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
+        self.split_ascii = re.compile(ASCII_PATTERN)
         # Lengths of the tokens that begin with some three bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in ranks:
@@ -119,11 +127,11 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         """Tokens of a text, split into pieces first, as 32-bit integers."""
         if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        pieces = self.split.findall(text)
+            self.pieces, self.older = {}, self.pieces
+        pieces = (self.split_ascii if text.isascii() else self.split).findall(text)
         known = self.pieces
         for piece in set(pieces).difference(known):
-            known[piece] = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+            known[piece] = self.older.get(piece) or np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
         return b"".join(map(known.__getitem__, pieces))
 
 
