@@ -30,9 +30,12 @@ ASCII_PATTERN = (
 )
 
 # Beyond these a worker forgets pieces it hasn't met lately, or arcs, and works them out anew as needed.
-MAX_PIECES = 150_000
+MAX_PIECES = 300_000
 MAX_ARCS = 500_000
 
+# Bytes of lookahead that choose the arcs to try.
+AHEAD = 5
+
 _NEVER = 1 << 62
 _START = -1
 
@@ -49,17 +52,18 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.edges: dict[int, tuple[list, list] | None] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
         self.split_ascii = re.compile(ASCII_PATTERN)
-        # Lengths of the tokens that begin with some three bytes, longest first.
-        lengths: dict[bytes, set[int]] = {}
+        # Lengths of the tokens longer than AHEAD bytes, by how they begin, and the tokens that can follow each
+        # run of bytes ahead that a text has shown so far.
+        self.longer: dict[bytes, set[int]] = {}
         for token in ranks:
-            if len(token) > 2:
-                lengths.setdefault(token[:3], {1, 2}).add(len(token))
-        self.lengths = {begin: sorted(found, reverse=True) for begin, found in lengths.items()}
+            if len(token) > AHEAD:
+                self.longer.setdefault(token[:AHEAD], set()).add(len(token))
+        self.open: dict[bytes, list[tuple[int, int | None]]] = {}
 
     def _merged(self, piece: bytes) -> list[tuple[bytes, list, list]]:
         """Merge a short piece by rank.  Each part comes with its left and right edge: every part that stood at that
@@ -87,42 +91,64 @@ class Encoder:
         A merge over the border happens if its rank comes before the merge that ends either of its parts; of equal
         ranks the left one comes first.
         """
-        if (left, right) not in self.arcs:
-            own, other = self._edges(left) if left != _START else ([], []), self._edges(right)
-            self.arcs[left, right] = own is not None and other is not None and not any(
-                (rank := self.ranks.get(a + b, _NEVER)) < until_a and rank <= until_b and rank < _NEVER
-                for a, until_a in own[1] for b, until_b in other[0]
-            )
-        return self.arcs[left, right]
+        own, other = self._edges(left) if left != _START else ([], []), self._edges(right)
+        return own is not None and other is not None and not self._merges(own[1], other[0])
+
+    def _merges(self, left: list, right: list) -> bool:
+        find = self.ranks.get
+        for a, until_a in left:
+            for b, until_b in right:
+                rank = find(a + b)
+                if rank is not None and rank < until_a and rank <= until_b:
+                    return True
+        return False
+
+    def _follow(self, ahead: bytes) -> list[tuple[int, int | None]]:
+        """Lengths and tokens that may come next, longest first; a longer token than ``ahead`` shows is left open."""
+        found = [(length, None) for length in sorted(self.longer.get(ahead, ()), reverse=True)]
+        found += [(k, self.ranks[ahead[:k]]) for k in range(len(ahead), 0, -1) if ahead[:k] in self.ranks]
+        self.open[ahead] = found
+        return found
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Tokens of one piece; a piece that is a token itself stays whole.
 
         Each position can be reached in one way only, so one that led nowhere is never tried again.
         """
-        ranks, arcs = self.ranks, self.arcs
+        ranks, arcs, follow = self.ranks, self.arcs, self.open
         if piece in ranks:
             return [ranks[piece]]
         if len(arcs) > MAX_ARCS:
             arcs.clear()
-        path, begins, at, closed = [_START], [], 0, set()
-        while at < len(piece):
-            for length in self.lengths.get(piece[at : at + 3], (2, 1)):
-                ahead = piece[at : at + length]
-                token = ranks.get(ahead)
-                if token is None or at + len(ahead) in closed:
+        if len(follow) > MAX_ARCS:
+            follow.clear()
+        path, begins, at, closed, state, size = [], [], 0, None, _START, len(piece)
+        while at < size:
+            ahead = piece[at : at + AHEAD]
+            for length, token in follow.get(ahead) or self._follow(ahead):
+                if token is None:
+                    token = ranks.get(piece[at : at + length])
+                    if token is None or at + length > size:
+                        continue
+                if closed and at + length in closed:
                     continue
-                arc = arcs.get((path[-1], token))
-                if arc or arc is None and self.compatible(path[-1], token):
+                key = state << 32 | token
+                arc = arcs.get(key)
+                if arc is None:
+                    arc = arcs[key] = self.compatible(state, token)
+                if arc:
                     path.append(token)
                     begins.append(at)
-                    at += len(ahead)
+                    at += length
+                    state = token
                     break
             else:
+                closed = closed or set()
                 closed.add(at)
                 path.pop()
                 at = begins.pop()
-        return path[1:]
+                state = path[-1] if path else _START
+        return path
 
     def encode(self, text: str) -> bytes:
         """Tokens of a text, split into pieces first, as 32-bit integers."""
