@@ -30,8 +30,9 @@ ASCII_PATTERN = (
 )
 
 # Beyond these a worker forgets pieces it hasn't met lately, or arcs, and works them out anew as needed.
-MAX_PIECES = 300_000
-MAX_ARCS = 500_000
+MAX_PIECES = 80_000
+MAX_ARCS = 250_000
+MAX_AHEAD = 80_000
 
 # Bytes of lookahead that choose the arcs to try.
 AHEAD = 5
@@ -120,7 +121,7 @@ class Encoder:
             return [ranks[piece]]
         if len(arcs) > MAX_ARCS:
             arcs.clear()
-        if len(follow) > MAX_ARCS:
+        if len(follow) > MAX_AHEAD:
             follow.clear()
         path, begins, at, closed, state, size = [], [], 0, None, _START, len(piece)
         while at < size:
@@ -181,6 +182,11 @@ def _encoder(content: bytes) -> Encoder:
     return Encoder(read_ranks(content))
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each text as array<int>, by a ``.tiktoken`` rank file; none for a null or empty text."""
     content = Path(tokenizer_file).read_bytes()
@@ -203,7 +209,7 @@ def decode(ids: Column, tokenizer_file: str, run: int = 1 << 16) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _encoder(content).tokens
+        tokens = _token_bytes(content)
         for lists in batches:
             out = []
             for row in lists:
