@@ -16,13 +16,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """(text, label) of up to ``per_class`` documents of each label value, chosen by a hash of the id.
 
     Bounded by ``per_class`` rows a label and ``max_bytes`` a text, so a model can be fitted on the driver.
-    Rows whose label or id is null are left out.  The choice is made on ids alone; the chosen ids are few, so
-    they are broadcast and the texts are read without a shuffle.
+    Rows whose label or id is null are left out.  The choice is made on ids alone: hashes low enough for about twice
+    the wanted number are ranked, so no task ranks a whole label.  The chosen ids are few, so they are broadcast
+    and the texts are read without a shuffle.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label).alias("_label"))
-    turn = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
-    chosen = known.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_class)
+    turn = Window.partitionBy("_label").orderBy("_hash", "_id")
+    low = known.withColumn("_hash", F.xxhash64("_id")).join(known.groupBy("_label").agg(F.count("*").alias("_rows")), "_label")
+    low = low.where(F.col("_hash") < (2.0 * per_class + 100) / F.col("_rows") * 2.0**64 - 2.0**63)
+    chosen = low.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_class)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(
         F.octet_length("_text").between(1, max_bytes)
     )
