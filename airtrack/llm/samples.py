@@ -23,7 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     known = labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label).alias("_label"))
     turn = Window.partitionBy("_label").orderBy("_hash", "_id")
-    low = known.withColumn("_hash", F.xxhash64("_id")).join(known.groupBy("_label").agg(F.count("*").alias("_rows")), "_label")
+    sizes = known.groupBy("_label").agg(F.count("*").alias("_rows"))  # a row a class; the sample holds more of each
+    low = known.withColumn("_hash", F.xxhash64("_id")).join(F.broadcast(sizes), "_label")
     low = low.where(F.col("_hash") < (2.0 * per_class + 100) / F.col("_rows") * 2.0**64 - 2.0**63)
     chosen = low.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_class)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(
