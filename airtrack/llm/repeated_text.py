@@ -5,7 +5,8 @@ meet under equal anchors.  Neighbouring strings with one anchor make a segment.
 elsewhere are repeated throughout; where an anchor has several different segments, one copy of each goes into a
 Burrows-Wheeler transform.  Boundaries between its sorted strings are found there in order of the common prefix,
 by extending known intervals backward breadth first, and the search stops at the wanted length: strings that no
-boundary parts by then are repeated.
+boundary parts by then are repeated.  An anchor with very many different segments, as of a passage quoted all over
+the corpus, would make one task grow with the corpus; its strings are matched one by one by their hashes instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from airtrack.llm.text_bytes import BLOCK_BYTES, blocks, byte_view, mixed, windo
 ANCHOR_SHARE = 0.4
 # Bytes of segments that are compared at a time; all segments of an anchor are compared together.
 COMPARED_BYTES = 1 << 18
+# Bytes of different segments that an anchor may have for that; beyond it, strings are matched by hash over all tasks.
+ANCHOR_BYTES = 1 << 19
 # Bytes by which intervals are extended at a time.
 STEP = 8
 _END = 0xFF  # ends a segment; never part of UTF-8
@@ -91,8 +94,9 @@ def shared_prefix_classes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.
 
     Works on the transform: ``back`` leads from a rotation to the one that starts STEP bytes earlier.  Two neighbours
     with equal first STEP bytes part that much later than some pair between their successors does.  So boundaries
-    of one range of lengths give those of the next: the interval that was whole until then is gone through on the
-    shorter side of each, and every rotation met is extended backward by its preceding bytes.
+    of one range of lengths give those of the next: they cut an interval that was whole until then into parts, and
+    every rotation in any part but the largest is extended backward by its preceding bytes.  So a rotation is met
+    again only once its interval has halved, and a step never holds more than the text has bytes.
     """
     n = len(text)
     order = sorted_rotations(text, least)
@@ -111,20 +115,25 @@ def shared_prefix_classes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.
         parted[1:-1] |= own[1:] != own[:-1]
     for _ in range(known, least, STEP):
         fresh = np.flatnonzero(parted & ~whole)
+        if not len(fresh):
+            break
         ends = np.flatnonzero(whole)
         place = np.searchsorted(ends, fresh)
-        low, high = ends[place - 1], ends[place]
-        right = high - fresh <= fresh - low
-        size = np.where(right, high - fresh, fresh - low)
-        middle, right = np.repeat(fresh, size), np.repeat(right, size)
-        within = np.arange(len(middle)) - np.repeat(np.cumsum(size) - size, size)
-        at = back[np.where(right, middle + within, middle - 1 - within)] + ~right
-        # A boundary lies where the successors of two neighbours are on different sides of the middle.
-        inner = (at > 0) & (at < n)
-        at, middle = at[inner], middle[inner]
-        at = at[(ahead[at - 1] < middle) & (ahead[at] >= middle)]
+        first = np.flatnonzero(np.diff(place, prepend=0))  # of the new boundaries in each interval
+        start = np.insert(fresh, first, ends[place[first] - 1])
+        head = first + np.arange(len(first))
+        stop = np.append(start[1:], n)
+        stop[np.append(head[1:], len(start)) - 1] = ends[place[first]]
+        size = stop - start
+        size[np.maximum.reduceat(size * len(size) + np.arange(len(size)), head) % len(size)] = 0
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        start, stop = np.repeat(start, size), np.repeat(stop, size)
+        own = back[start + within]
         whole = parted.copy()
-        parted[at] = True
+        # A boundary lies where the successor of a neighbour, before or after, is outside the part.
+        for side in (0, 1):
+            other = ahead[(own - 1 + 2 * side) % n]
+            parted[own[(other < start) | (other >= stop)] + side] = True
     return order, parted[:-1]
 
 
@@ -163,16 +172,20 @@ def _find_segments(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("_row", "_text").mapInArrow(found, ", ".join(f"{name} long" for name in names))
 
 
-def _compare(kinds: DataFrame, docs: DataFrame, least: int) -> DataFrame:
-    """Runs of repeated strings (``_from``, ``_to``) in segments whose anchor has other segments too."""
+def _cut_out(kinds: DataFrame, docs: DataFrame, least: int) -> DataFrame:
+    """The bytes (``_part``) of one segment of each kind."""
     wanted = F.sort_array(F.collect_list(F.struct("_begin", "_strings", "_anchor", "_content")))
-    cut = (
+    return (
         docs.join(kinds.groupBy("_row").agg(wanted.alias("_wanted")), "_row").dropDuplicates(["_row"])
         .select(F.col("_text").cast("binary").alias("_raw"), F.explode("_wanted").alias("_one"))
         .select("_one._anchor", "_one._content",
                 F.expr(f"substring(_raw, cast(_one._begin + 1 as int), cast(_one._strings as int) + {least - 1})").alias("_part"))
     )
 
+
+def _compare(parts: DataFrame, least: int) -> DataFrame:
+    """Runs of repeated strings (``_from``, ``_to``) in segments whose anchor has other segments too."""
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -186,11 +199,38 @@ def _compare(kinds: DataFrame, docs: DataFrame, least: int) -> DataFrame:
                 size += len(held[-1][2])
         yield from _compared(held, least)
 
-    return cut.repartition("_anchor").sortWithinPartitions("_anchor").mapInArrow(
+    return parts.repartition("_anchor").sortWithinPartitions("_anchor").mapInArrow(
         compared, "_anchor long, _content long, _from long, _to long"
     )
 
 
+def _match(parts: DataFrame, least: int) -> DataFrame:
+    """The same runs as ``_compare`` finds, by a hash of each string: more rows, but no task holds a whole anchor."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, contents = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            done = 0
+            for data, starts in blocks(*byte_view(batch.column(2))):
+                count = np.diff(starts) - least + 1
+                row = np.repeat(np.arange(len(count)), count)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                strings = window_hashes(data, starts[row] + at, least).view(np.int64)
+                columns = [anchors[done + row], contents[done + row], at, strings]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["_anchor", "_content", "_at", "_string"])
+                done += len(count)
+
+    strings = stored(parts.mapInArrow(hashed, "_anchor long, _content long, _at long, _string long"), "strings")
+    met = strings.groupBy("_anchor", "_string").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
+    # A segment has fewer strings than a string has bytes, so these windows are small.
+    place = F.row_number().over(Window.partitionBy("_anchor", "_content").orderBy("_at"))
+    return (
+        strings.join(met, ["_anchor", "_string"], "left_semi")
+        .withColumn("_run", F.col("_at") - place).groupBy("_anchor", "_content", "_run")
+        .agg(F.min("_at").alias("_from"), (F.max("_at") + 1).alias("_to")).drop("_run")
+    )
+
+
 def _compared(held: list[tuple], least: int) -> Iterator[pa.RecordBatch]:
     if held:
         rows = []
@@ -218,14 +258,20 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id
     # Most anchors occur once; nothing under them is repeated.
     met = found.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
     found = stored(found.join(met, "_anchor", "left_semi"), "met-segments")
-    several = F.count(F.lit(1)).over(Window.partitionBy("_anchor")) > 1
     kinds = stored(
         found.groupBy("_anchor", "_content")
         .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("_row", "_begin", "_strings")).alias("_one"))
-        .withColumn("_several", several).select("_anchor", "_content", "_times", "_several", "_one.*"),
+        .select("_anchor", "_content", "_times", "_one.*"),
         "segment-kinds",
     )
-    partly = _compare(kinds.where("_several").drop("_several", "_times"), long_rows, min_bytes)
+    size = F.sum(F.col("_strings") + (min_bytes - 1))
+    several = stored(
+        kinds.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_kinds"), size.alias("_size")).where("_kinds > 1"), "anchors"
+    )
+    few, many = several.where(F.col("_size") <= ANCHOR_BYTES), several.where(F.col("_size") > ANCHOR_BYTES)
+    partly = _compare(_cut_out(kinds.join(few, "_anchor", "left_semi"), long_rows, min_bytes), min_bytes)
+    if not many.isEmpty():
+        partly = partly.union(_match(_cut_out(kinds.join(many, "_anchor", "left_semi"), long_rows, min_bytes), min_bytes))
     wholly = kinds.where("_times > 1").select(
         "_anchor", "_content", F.lit(0).cast("long").alias("_from"), F.col("_strings").alias("_to")
     )

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,7 +112,10 @@ def test_mixture_hits_the_water_levels(spark):
     assert mixing.mixture(_docs(spark, rows).limit(0)).count() == 0
 
 
-def test_repeated_passages_are_removed_byte_by_byte(spark):
+@pytest.mark.parametrize("anchor_bytes", [repeated_text.ANCHOR_BYTES, 300, 0])
+def test_repeated_passages_are_removed_byte_by_byte(spark, monkeypatch, anchor_bytes):
+    """Also where some or all anchors have too many segments for one task."""
+    monkeypatch.setattr(repeated_text, "ANCHOR_BYTES", anchor_bytes)
     draw = random.Random(6)
     passage = "".join(draw.choice("abcdefgh é") for _ in range(90))
     texts = _texts(7, 20)[:-1] + [f"one {passage} two", f"{passage[:60]} other {passage}", "ab" * 60, passage[:20]]
@@ -132,6 +136,19 @@ def test_repeated_passages_are_removed_byte_by_byte(spark):
     assert repeated_text.without_repeats(docs.limit(0), least).count() == 0
 
 
+def test_memory_stays_linear_for_a_passage_between_many_texts():
+    draw = np.random.default_rng(9)
+    passage = draw.integers(97, 123, 60, np.uint8)
+    texts = [np.concatenate([draw.integers(97, 123, 20, np.uint8), passage, draw.integers(97, 123, 20, np.uint8)]) for _ in range(4000)]
+    tracemalloc.start()
+    marks = repeated_text.repeated_strings(texts, 40)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * sum(map(len, texts))
+    seen = Counter(t[k : k + 40].tobytes() for t in texts for k in range(61))
+    assert all(m[k] == (seen[t[k : k + 40].tobytes()] > 1) for t, m in zip(texts, marks) for k in range(61))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = {i: draw.normal(size=12).astype(np.float32).astype(float) for i in range(300)}
