@@ -8,6 +8,12 @@ whatever order the files landed in.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +40,11 @@ DELIVERED_COLUMNS = (
 # Lineage columns added to each delivered line.
 LINEAGE_COLUMNS = ("source_file", "line_no", "landed_at")
 
+# Columns of files that Spark reads whole.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Lines of a delivered CSV file that are handed on at a time.
+LINES_PER_BATCH = 4096
+
 # Lift columns of the attribution file, and its outlier columns as delivered / as stored.
 LIFT_COLUMNS = ("lift_total", "lift_acom", "lift_dna")
 OUTLIER_COLUMNS = (("Outlier", "outlier"), ("Outlier_Category", "outlier_category"))
@@ -137,6 +148,47 @@ def read_delivery_csv(spark: SparkSession, path: str, columns=DELIVERED_COLUMNS,
     ])
 
 
+def delivery_lines(files: DataFrame) -> DataFrame:
+    """``airing_log`` rows of delivered CSV files that were read whole (``FILE_SCHEMA``), with each file's ``path``.
+
+    Each file's own header says which column is which; a column it lacks is NULL and others are ignored.  Text is
+    kept exactly, only '' reads as NULL, and bytes that aren't UTF-8 become replacement characters.  ``line_no``
+    counts records, so a value with line breaks doesn't shift it; the first after the header is 2.  ``landed_at``
+    is the file's modification time.  Works on streams too.  A file is one task and can have up to 2 GB.
+    """
+    names = [*DELIVERED_COLUMNS, *LINEAGE_COLUMNS, "path"]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, landed, content in zip(*batch.columns):
+                text = io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8-sig", errors="replace", newline="")
+                records = filter(None, csv.reader(text))
+                header = next(records, [])
+                places = [header.index(c) if c in header else None for c in DELIVERED_COLUMNS]
+                line_no = 2
+                while lines := list(islice(records, LINES_PER_BATCH)):
+                    columns = [
+                        pa.array([(line[at] or None) if at is not None and at < len(line) else None for line in lines], pa.string())
+                        for at in places
+                    ]
+                    name = path.as_py().rsplit("/", 1)[-1]
+                    columns += [pa.repeat(pa.scalar(name), len(lines)), pa.array(range(line_no, line_no + len(lines)), pa.int64()),
+                                pa.repeat(landed, len(lines)), pa.repeat(path, len(lines))]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    line_no += len(lines)
+
+    schema = ", ".join(f"`{c}` string" for c in DELIVERED_COLUMNS)
+    return files.select("path", F.col("modificationTime").cast("timestamp_ntz"), "content").mapInArrow(
+        parsed, f"{schema}, source_file string, line_no long, landed_at timestamp_ntz, path string"
+    )
+
+
+def load_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """Delivered CSV files in a folder (or glob) as ``airing_log`` rows."""
+    return delivery_lines(spark.read.format("binaryFile").load(landing)).drop("path")
+
+
 def write_csv(df: DataFrame, path: str, date_format: str = "MM/dd/yyyy") -> None:
     """Write a header CSV that reads back value for value.
 

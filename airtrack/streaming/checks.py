@@ -19,7 +19,10 @@ from airtrack.streaming.versions import pointer_rows, record_version, write_vers
 
 def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint: str, results: str,
                           rules=CURRENT_RULES) -> StreamingQuery:
-    """Start the checks stream; it stops after every landed file has been checked."""
+    """Start the checks stream; it stops after every landed file has been checked.
+
+    ``schema`` is None for CSV files as delivered.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = new_rows(spark, results, batch).persist()

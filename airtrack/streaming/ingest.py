@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtrack.functions.names import file_date
 from airtrack.plans.staging import build_staging
+from airtrack.sources.deliveries import FILE_SCHEMA, delivery_lines
 from airtrack.streaming.versions import pointer_rows, record_version, write_version
 
 
@@ -26,14 +27,14 @@ LANDED_FILE = "_landed_file"
 
 
 def delivery_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Delivered files under ``landing`` (a folder or glob) as a stream, oldest arrival first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing)
-        .withColumn(LANDED_FILE, F.col("_metadata.file_path"))
-    )
+    """Delivered files under ``landing`` (a folder or glob) as a stream, oldest arrival first.
+
+    They are CSV files as delivered if ``schema`` is None, else Parquet files of ``airing_log`` rows.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    if schema is None:
+        return delivery_lines(reader.format("binaryFile").schema(FILE_SCHEMA).load(landing)).withColumnRenamed("path", LANDED_FILE)
+    return reader.schema(schema).parquet(landing).withColumn(LANDED_FILE, F.col("_metadata.file_path"))
 
 
 def new_rows(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
@@ -103,7 +104,10 @@ def refresh_staging(attribution: DataFrame) -> Callable[[DataFrame, str], None]:
 
 def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
                           on_replace=None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once every landed file is read."""
+    """Start the ingest stream; with ``available_now`` it stops once every landed file is read.
+
+    ``schema`` is None for CSV files as delivered.
+    """
     writer = (
         delivery_stream(spark, landing, schema)
         .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, checkpoint, on_replace))

@@ -1,5 +1,6 @@
 """Streams over small landing folders that the tests write themselves."""
 
+import csv
 import datetime as dt
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtrack.operators.quality import CURRENT_RULES, rule_counts
 from airtrack.plans.outcomes import monthly_visits_of, reportable_visits
-from airtrack.sources.deliveries import DELIVERED_COLUMNS
+from airtrack.sources.deliveries import DELIVERED_COLUMNS, load_deliveries
 from airtrack.streaming.checks import delivery_check_results, start_delivery_checks
 from airtrack.streaming.ingest import kept_delivery, start_delivery_ingest
 from airtrack.streaming.visits import current_monthly_visits, start_monthly_visits
@@ -86,6 +87,36 @@ def test_failed_staging_is_tried_again_and_a_new_stream_is_heard(spark, scratch)
     assert kept_delivery(spark, f"{root}/kept").count() == 5
 
 
+def test_delivered_csv_files_reach_checks_and_the_kept_delivery(spark, scratch, tmp_path):
+    # Made-up lines with quotes, line breaks, a blank line, and columns in another order in the second file.
+    odd = {"omd_id": "a1", "network": ' A "B", c\r\nd ', "spotlength": "1,030", "isci": "N/A", "program_aired": "Café"}
+    files = {
+        "Log 2019-06-03.csv": (DELIVERED_COLUMNS, [odd, {}, odd, {"omd_id": "a2"}]),
+        "Log 2019-06-10.csv": (("extra", *DELIVERED_COLUMNS[:0:-1]), [{**odd, "extra": "x"}] * 5000),
+    }
+    expected = set()
+    for name, (header, lines) in files.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as out:
+            writer = csv.DictWriter(out, header, extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(lines)
+        expected |= {(*(line.get(c) if c in header else None for c in DELIVERED_COLUMNS), name, i) for i, line in enumerate(lines, 2)}
+    loaded = load_deliveries(spark, str(tmp_path))
+    rows = loaded.collect()
+    assert loaded.schema == spark.createDataFrame([], SCHEMA).schema
+    assert len(rows) == 5004 and {tuple(r)[:-1] for r in rows} == expected
+    assert all(abs(r.landed_at - dt.datetime.now(dt.UTC).replace(tzinfo=None)) < dt.timedelta(hours=1) for r in rows)
+
+    root = f"{scratch}/csv"
+    start_delivery_ingest(spark, str(tmp_path), None, f"{root}/cp", f"{root}/kept").awaitTermination()
+    start_delivery_checks(spark, str(tmp_path), None, f"{root}/cp2", f"{root}/out").awaitTermination()
+    kept = kept_delivery(spark, f"{root}/kept")
+    assert {tuple(r)[:-1] for r in kept.collect()} == {r for r in expected if r[-2] == "Log 2019-06-10.csv"}
+    got = delivery_check_results(spark, f"{root}/out")
+    assert got.exceptAll(rule_counts(loaded, CURRENT_RULES, ["source_file"]).select(*got.columns)).count() == 0
+    assert got.count() == 2 * len(CURRENT_RULES)
+
+
 def test_delivery_checks_count_each_file_once(spark, scratch):
     root = f"{scratch}/checks"
     a = _delivery(spark, "Log 2019-05-27.csv", 3, dt.datetime(2019, 5, 28))
