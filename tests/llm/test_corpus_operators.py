@@ -164,6 +164,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_rows_that_share_an_id_are_all_searched(spark):
+    rows = [(0, [1.0, 0.0]), (0, [9.0, 0.0]), (1, [2.0, 0.0]), (1, [8.5, 0.0]), (1, [8.5, 0.0]), (2, [5.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(table, F.col("_id") == 0, k=3).collect()
+    # From 1.0 and from 9.0; the row that repeats id and vector counts once.
+    assert sorted(tuple(r) for r in got) == sorted([
+        (0, 1, 1, 1.0), (0, 2, 2, 4.0), (0, 3, 1, 7.5),
+        (0, 1, 1, 0.5), (0, 2, 2, 4.0), (0, 3, 1, 7.0),
+    ])
+
+
 def test_archives_give_back_every_page(spark, scratch):
     big = "<p>" + "text " * 400
     rows = [(1, "http://a.example/ b", big), (2, None, big), (9, "http://c.example", big), (4, "u", "small"), (5, "u", "small"),
