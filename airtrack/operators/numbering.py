@@ -10,15 +10,15 @@ forms are offered instead:
 
 * ``number_in_order``: for any sort order.  A global sort range-partitions the
   rows (a random final key splits runs of identical rows, which are
-  interchangeable), the sorted result is checkpointed so its partitions are
-  fixed, and each partition's row count gives its offset.  Within a partition
-  the position comes from ``monotonically_increasing_id`` (documented as the
-  partition index in the upper bits and the row index in the lower 33 bits).
+  interchangeable) and is written once to the shared checkpoint folder.  A
+  row's number is its position in its file plus the rows in the files before
+  it, so reading the files is all that numbering takes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,32 +63,31 @@ def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1
     """Add ``out`` = start, start+1, ... following ``order`` across the whole frame.
 
     Requires a checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``): the sorted partitions are written
-    there so that their boundaries, and so the numbers, stay fixed even when
-    an executor is lost and tasks rerun.
+    ``SparkContext.setCheckpointDir``): the sorted rows are written there, the
+    only copy made of them, so that the numbers stay fixed even when an
+    executor is lost and tasks rerun.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
+    shared = spark.sparkContext.getCheckpointDir()
+    if shared is None:
         raise RuntimeError(
             "number_in_order needs a shared checkpoint directory: set spark.checkpoint.dir"
         )
-    # The input is kept while the range partitioner samples it and the sort
-    # reads it, and the sorted blocks while the checkpoint is written, so the
-    # input plan and the sort each run once.
-    source = df.withColumn("_tie", F.rand(seed)).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = source.orderBy(*order, F.col("_tie")).drop("_tie").persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = ordered.checkpoint(eager=True)
-    ordered.unpersist()
-    source.unpersist()
-    located = fixed.withColumns({
-        "_part": F.spark_partition_id(),
-        "_mid": F.monotonically_increasing_id(),
+    folder = f"{shared.rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    # A range sort reads its input twice, first for a sample; dealt out beforehand, the rows are worked out only once.
+    dealt = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt.withColumn("_tie", F.rand(seed)).orderBy(*order, F.col("_tie")).drop("_tie").write.parquet(folder)
+    # Spark numbers a sort's partitions in its files' names, and the files of one partition after that.
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).cast("long")
+    located = spark.read.schema(df.schema).parquet(folder).withColumns({
+        "_part": F.struct(number(r"^part-(\d+)").alias("task"), number(r"-c(\d+)\.").alias("file")),
+        "_place": F.col("_metadata.row_index"),
     })
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition of the sort: its size is bounded by the partition count.
+    # One row per written file: as few as the partitions of the sort.
     offsets = F.broadcast(_running_offsets(counts, "_part").withColumnRenamed("_part", "_o_part"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     joined = located.join(offsets, F.col("_part") == F.col("_o_part"))
-    return joined.withColumn(out, (F.col("_before") + local + F.lit(start)).cast("long")).drop(
-        "_part", "_o_part", "_mid", "_before"
+    return joined.withColumn(out, (F.col("_before") + F.col("_place") + F.lit(start)).cast("long")).drop(
+        "_part", "_o_part", "_place", "_before"
     )
