@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrack.llm import (
-    byte_pairs, exact_dedup, language_id, mixing, quality_rules, repeated_text, samples, simhash, toxicity,
-    vector_search, warc,
+    byte_pairs, exact_dedup, language_id, license_scan, license_templates, mixing, quality_rules, repeated_text,
+    samples, simhash, toxicity, vector_search, warc,
 )
 from airtrack.sources.tables import read_table
 
@@ -122,3 +122,25 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _held_out(modulus: int, remainder: int):
     return F.coalesce(samples.id_remainder("doc_id", modulus) == remainder, F.lit(False)).alias("held_out")
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License wording of every document: short mentions by name and whole notices by template.
+
+    ``score`` is the share of the document's words that stand in license wording.
+    """
+    mentions = [(label, phrase) for phrase, label in license_templates.MENTIONS.items()]
+    docs = read_table(spark, tables_dir, "documents")
+    notices = license_scan.license_notices(F.col("text"), [*mentions, *license_templates.TEMPLATES])
+    found = docs.select("doc_id", notices.alias("found")).select("doc_id", "found.*")
+    named = found.withColumn("_base", F.filter("notices", lambda n: n.template < len(mentions)))
+    labels = lambda c: F.array_join(F.array_sort(F.array_distinct(F.col(c).label)), ",")
+    return named.select(
+        "doc_id", "n_words",
+        F.size("_base").cast("long").alias("n_base"),
+        F.array_min(F.col("_base").first_word).alias("first_word"),
+        F.array_max(F.col("_base").first_word).alias("last_word"),
+        labels("_base").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.coalesce(F.try_divide("covered_words", "n_words"), F.lit(0.0)).alias("score"),
+    )
