@@ -82,12 +82,12 @@ def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1
     number = lambda pattern: F.regexp_extract(name, pattern, 1).cast("long")
     located = spark.read.schema(df.schema).parquet(folder).withColumns({
         "_part": F.struct(number(r"^part-(\d+)").alias("task"), number(r"-c(\d+)\.").alias("file")),
-        "_place": F.col("_metadata.row_index"),
+        "_in_file": F.col("_metadata.row_index"),
     })
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per written file: as few as the partitions of the sort.
     offsets = F.broadcast(_running_offsets(counts, "_part").withColumnRenamed("_part", "_o_part"))
     joined = located.join(offsets, F.col("_part") == F.col("_o_part"))
-    return joined.withColumn(out, (F.col("_before") + F.col("_place") + F.lit(start)).cast("long")).drop(
-        "_part", "_o_part", "_place", "_before"
+    return joined.withColumn(out, (F.col("_before") + F.col("_in_file") + F.lit(start)).cast("long")).drop(
+        "_part", "_o_part", "_in_file", "_before"
     )
