@@ -29,8 +29,10 @@ ASCII_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 
-# Beyond these a worker forgets pieces it hasn't met lately, or arcs, and works them out anew as needed.
+# Beyond these a worker forgets pieces it hasn't met lately, or arcs, and works them out anew as needed.  Pieces of more
+# characters than KEPT_PIECE are rare and aren't kept, so the number of pieces bounds their bytes too.
 MAX_PIECES = 80_000
+KEPT_PIECE = 48
 MAX_ARCS = 250_000
 MAX_AHEAD = 80_000
 
@@ -156,10 +158,15 @@ class Encoder:
         if len(self.pieces) > MAX_PIECES:
             self.pieces, self.older = {}, self.pieces
         pieces = (self.split_ascii if text.isascii() else self.split).findall(text)
-        known = self.pieces
+        known, passing = self.pieces, []
         for piece in set(pieces).difference(known):
             known[piece] = self.older.get(piece) or np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+            if len(piece) > KEPT_PIECE:
+                passing.append(piece)
+        found = b"".join(map(known.__getitem__, pieces))
+        for piece in passing:
+            del known[piece]
+        return found
 
 
 class StreamDecoder:
@@ -187,6 +194,22 @@ def _token_bytes(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(content).items()}
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    found = [encoder.encode(x.as_py() or "") for x in texts]
+    starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _decoded(lists: pa.ListArray, tokens: dict[int, bytes], run: int) -> pa.Array:
+    out = []
+    for row in lists:
+        values = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+        stream = StreamDecoder(tokens)
+        parts = [stream.feed(values[k : k + run].tolist()) for k in range(0, len(values), run)]
+        out.append("".join(parts) + stream.end())
+    return pa.array(out, pa.string())
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each text as array<int>, by a ``.tiktoken`` rank file; none for a null or empty text."""
     content = Path(tokenizer_file).read_bytes()
@@ -195,10 +218,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content)
         for texts in batches:
-            found = [encoder.encode(x.as_py() or "") for x in texts]
-            starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(found), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(starts), values)
+            yield _encoded(texts, encoder)
 
     return encoded(text)
 
@@ -211,12 +231,23 @@ def decode(ids: Column, tokenizer_file: str, run: int = 1 << 16) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _token_bytes(content)
         for lists in batches:
-            out = []
-            for row in lists:
-                values = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
-                stream = StreamDecoder(tokens)
-                parts = [stream.feed(values[k : k + run].tolist()) for k in range(0, len(values), run)]
-                out.append("".join(parts) + stream.end())
-            yield pa.array(out, pa.string())
+            yield _decoded(lists, tokens, run)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, tokenizer_file: str, run: int = 1 << 16) -> Column:
+    """``ids`` as ``encode`` gives them and ``decoded``, what ``decode`` makes of these, worked out side by side.
+
+    Spark keeps a Python process for each function that feeds another, each with its own vocabulary; this needs one.
+    """
+    content = Path(tokenizer_file).read_bytes()
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(content)
+        for texts in batches:
+            ids = _encoded(texts, encoder)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, encoder.tokens, run)], ["ids", "decoded"])
+
+    return both(text)

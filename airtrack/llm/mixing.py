@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrack.llm.rows import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 # The hash's upper bits cut a source into so many ranges; only the range that holds the cut is looked at row by row.
 RANGES = 4096
@@ -94,11 +96,12 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), max_epochs: float = 3.0, seed: i
         .withColumnRenamed("source", "_cut_source")
     )
     first = passing.select(F.col("_source").alias("_first_source"), (F.shiftleft(F.col("_cut_range"), 50) - 1).alias("_start"))
-    plan = (
+    # Written first, so that Spark knows its size: the plan of a few sources is broadcast, and no text is shuffled.
+    plan = stored(
         filled.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
         .join(first, F.col("source").eqNullSafe(F.col("_first_source")), "left")
         .select(F.col("source").alias("_plan_source"), "source_size", "target", "_whole",
-                F.coalesce("_cut", "_start", F.lit(-1)).alias("_cut"))
+                F.coalesce("_cut", "_start", F.lit(-1)).alias("_cut")), "mixture",
     )
     kept = sized.drop("source_size", "target", "repeats")
     return (

@@ -63,11 +63,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give the digests of both."""
-    file = tokenizer_file()
     docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", byte_pairs.encode(F.col("text"), file).alias("ids"))
-    both = ids.withColumn("decoded", byte_pairs.decode(F.col("ids"), file))
-    return both.select(
+    both = docs.select("doc_id", byte_pairs.round_trip(F.col("text"), tokenizer_file()).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

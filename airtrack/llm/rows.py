@@ -14,11 +14,15 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose ``document_key`` is in ``keys`` (column ``row_key``); one row for each key."""
+    """The rows of ``docs`` whose ``document_key`` is in ``keys`` (column ``row_key``); one row for each key.
+
+    All columns of ``docs`` are kept, whatever their names.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    tagged = docs.withColumn("_text", text).withColumn("row_key", document_key(id_col, "_text")).drop("_text")
+    rows = docs.select(F.struct("*").alias("_document"), F.col(id_col).alias("_id"), text.alias("_text"))
+    tagged = rows.select("_document", document_key("_id", "_text").alias("row_key"))
     kept = tagged.join(keys.select("row_key"), "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.dropDuplicates(["row_key"]).select("_document.*")
 
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
