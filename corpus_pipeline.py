@@ -32,17 +32,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mixture by source weight takes them; repeated rows are repetitions."""
-    mixed = mixing.mixture(docs).withColumn("_turn", F.explode(F.expr("array_repeat(0, repeats)")))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents as often as the mixture by source weight takes them; repeated rows are repetitions.
+
+    Null sources are a source of their own, and null or empty texts have no words to take.
+    """
+    # The mixture names columns of its own, so the document's columns wait in one that it doesn't know.
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("_document"))
+    mixed = mixing.mixture(whole).withColumn("_turn", F.explode(F.expr("array_repeat(0, repeats)")))
+    return mixed.select("_document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
-    file = queries.tokenizer_file()
-    ids = docs.select("doc_id", "source", "text", byte_pairs.encode(F.col("text"), file).alias("ids"))
-    back = byte_pairs.decode(F.col("ids"), file) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), back.alias("round_trip"))
+    """Token ids of every document, and whether they decode to its text again; a null text counts as empty."""
+    both = docs.select("doc_id", "source", "text", byte_pairs.round_trip(F.col("text"), queries.tokenizer_file()).alias("both"))
+    same = F.col("both.decoded") == F.coalesce("text", F.lit(""))
+    return both.select("doc_id", "source", "both.ids", F.size("both.ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
