@@ -50,6 +50,10 @@ GATE_MAX_REPEATED_KEYS = 0
 GATE_MAX_ERROR_SHARE = 0.01
 GATE_MAX_AGE_DAYS = 7
 
+# The review of daily totals looks back eight weeks and accepts half to double the usual.
+REVIEW_WEEKS = 8
+REVIEW_FACTOR = 2.0
+
 # Default ad-hoc format check.
 DEFAULT_CHECK_COLUMN = "spotlength"
 DEFAULT_CHECK_PATTERN = "(:30|:15|:20|:60)"
@@ -154,6 +158,35 @@ def recent_days(spark: SparkSession, tables_dir: str, days: int = 10) -> DataFra
     return top.orderBy("calendar_spotdate")
 
 
+def review_of(totals: DataFrame, days: int = 10, weeks: int = REVIEW_WEEKS, factor: float = REVIEW_FACTOR) -> DataFrame:
+    """The latest ``days`` of daily totals beside the usual for their weekday, and whether they are acceptable.
+
+    The usual value is the median over the same weekday of the ``weeks`` weeks before; days without airings are left
+    out.  A day is accepted if each total lies within ``factor`` of its usual value; without one it isn't.
+    """
+    measures = {"number_spots": "usual_spots", "total_imps_000": "usual_imps_000", "total_spot_rate": "usual_spot_rate"}
+    latest = totals.orderBy(F.col("calendar_spotdate").desc()).limit(days)
+    earlier = totals.select(F.col("calendar_spotdate").alias("_day"), *[F.col(c).cast("double").alias(u) for c, u in measures.items()])
+    back = F.explode(F.sequence(F.lit(7), F.lit(7 * weeks), F.lit(7)))
+    usual = (
+        latest.select("calendar_spotdate", back.alias("_back"))
+        .join(earlier, F.date_sub("calendar_spotdate", F.col("_back")) == F.col("_day"))
+        .groupBy(F.col("calendar_spotdate").alias("_of")).agg(*[F.median(u).alias(u) for u in measures.values()])
+    )
+    within = F.lit(True)
+    for c, u in measures.items():
+        value = F.col(c).cast("double")
+        within = within & (value * factor >= F.col(u)) & (value <= F.col(u) * factor)
+    return latest.join(usual, F.col("calendar_spotdate") == F.col("_of"), "left").select(
+        *totals.columns, *measures.values(), F.coalesce(within, F.lit(False)).alias("accepted")
+    )
+
+
+def daily_totals_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest delivery's latest daily totals, judged against the usual for their weekday."""
+    return review_of(daily_totals(spark, tables_dir))
+
+
 # -- attribution ---------------------------------------------------------------
 
 def attribution_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
