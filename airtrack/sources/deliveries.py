@@ -184,11 +184,6 @@ def delivery_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def load_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """Delivered CSV files in a folder (or glob) as ``airing_log`` rows."""
-    return delivery_lines(spark.read.format("binaryFile").load(landing)).drop("path")
-
-
 def write_csv(df: DataFrame, path: str, date_format: str = "MM/dd/yyyy") -> None:
     """Write a header CSV that reads back value for value.
 

@@ -13,6 +13,10 @@ from airtrack.plans import (
     outcomes_sql,
     reports,
     reports_sql,
+    response,
+    response_sql,
+    restatements,
+    restatements_sql,
     staging,
     staging_sql,
 )
@@ -68,6 +72,9 @@ CASES = {
     "monthly_grid": (outcomes.monthly_grid, outcomes_sql.MONTHLY_GRID_SQL),
     "monthly_grid_changes": (outcomes.monthly_grid_changes, outcomes_sql.MONTHLY_GRID_CHANGES_SQL),
     "weekly_outcomes": (outcomes.weekly_outcomes, outcomes_sql.WEEKLY_OUTCOMES_SQL),
+    "airing_response": (response.airing_response, response_sql.AIRING_RESPONSE_SQL),
+    "delivery_restatements": (restatements.delivery_restatements, restatements_sql.DELIVERY_RESTATEMENTS_SQL),
+    "daily_totals_review": (checks.daily_totals_review, restatements_sql.DAILY_TOTALS_REVIEW_SQL),
 }
 
 # Queries whose rows come in a defined order.

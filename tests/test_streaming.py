@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from airtrack.operators.quality import CURRENT_RULES, rule_counts
 from airtrack.plans.outcomes import monthly_visits_of, reportable_visits
-from airtrack.sources.deliveries import DELIVERED_COLUMNS, load_deliveries
+from airtrack.sources.csv_blocks import load_deliveries
+from airtrack.sources.deliveries import DELIVERED_COLUMNS
 from airtrack.streaming.checks import delivery_check_results, start_delivery_checks
 from airtrack.streaming.ingest import kept_delivery, start_delivery_ingest
 from airtrack.streaming.visits import current_monthly_visits, start_monthly_visits
