@@ -3,14 +3,15 @@
 Deliveries are full snapshots, so the kept rows are *replaced* by a delivery
 whose name carries a later date.  A delivery may land as several files, which
 belong together.  A file that lands late with an earlier date is read (and checkpointed as seen) but
-changes nothing.  After each replacement the staging rows are rebuilt from
-the kept delivery.  The stream's checkpoint records which files were read,
+changes nothing.  Staging is rebuilt once a run has read every landed file, so
+a delivery in many parts is staged once.  The stream's checkpoint records which files were read,
 so a restarted stream reads only files that arrived since, each once.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +51,12 @@ def landed_files(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select(LANDED_FILE).distinct().collect()]
 
 
-def keep_newest_batch(spark: SparkSession, kept_root: str, stream: str,
-                      on_replace: Callable[[DataFrame, str], None] | None = None):
+def keep_newest_batch(spark: SparkSession, kept_root: str, stream: str):
     """A ``foreachBatch`` handler that keeps the delivery with the latest name date.
 
     A delivery may land as several files.  Files with a later name date
     replace what is kept, files with the same one are added to it, older ones
-    change nothing.  ``on_replace`` gets the whole delivery after each change;
-    the change counts only once that has succeeded, so a failed batch is
-    tried again as a whole.
+    change nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,9 +68,6 @@ def keep_newest_batch(spark: SparkSession, kept_root: str, stream: str,
                 return
             rows = batch.where(file_date("source_file") == F.lit(best_date))
             path = write_version(kept_root, batch_id, rows.drop(LANDED_FILE))
-            if on_replace is not None:
-                same = [p["path"] for p in parts if p["label_date"] == best_date]
-                on_replace(spark.read.parquet(*same, path), path)
             record_version(spark, kept_root, stream, batch_id, path, best_date, landed_files(rows))
         finally:
             batch.unpersist()
@@ -90,34 +85,63 @@ def kept_parts(spark: SparkSession, kept_root: str) -> list:
 
 
 def refresh_staging(attribution: DataFrame) -> Callable[[DataFrame, str], None]:
-    """An ``on_replace`` action that rebuilds staging from the newly kept delivery.
+    """A staging action for ``stage_kept``: the typed, attributed rows are written to the given folder."""
 
-    The staged rows are written beside the part that completed them
-    (``<version>-staging``).
-    """
-
-    def stage(kept: DataFrame, version_path: str) -> None:
-        build_staging(kept, attribution).write.mode("errorifexists").parquet(version_path + "-staging")
+    def stage(kept: DataFrame, path: str) -> None:
+        build_staging(kept, attribution).write.mode("errorifexists").parquet(path)
 
     return stage
 
 
+def stage_kept(spark: SparkSession, kept_root: str, stage: Callable[[DataFrame, str], None]) -> str | None:
+    """Stage the kept delivery unless all of its parts are staged already; returns the new staging folder.
+
+    ``stage`` gets the whole delivery and a folder of its own.  It counts only once it has succeeded, so what failed
+    is tried again with the next run.
+    """
+    parts = kept_parts(spark, kept_root)
+    names = sorted(p["path"] for p in parts)
+    staged_root = f"{kept_root}/staged"
+    done = pointer_rows(spark, staged_root)
+    if not parts or (done is not None and not done.where(F.array_sort("inputs") == F.lit(names)).isEmpty()):
+        return None
+    path = f"{staged_root}/{uuid.uuid4().hex}"
+    stage(kept_delivery(spark, kept_root), path)
+    record_version(spark, staged_root, kept_root, len(names), path, parts[0]["label_date"], names)
+    return path
+
+
 def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
-                          on_replace=None, available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is read.
 
     ``schema`` is None for CSV files as delivered.
     """
     writer = (
         delivery_stream(spark, landing, schema)
-        .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, checkpoint, on_replace))
+        .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def ingest_landed(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
+                  stage: Callable[[DataFrame, str], None]) -> str | None:
+    """Read every file that has landed since the last run, then stage the newest delivery once if it changed."""
+    start_delivery_ingest(spark, landing, schema, checkpoint, kept_root).awaitTermination()
+    return stage_kept(spark, kept_root, stage)
+
+
 def kept_delivery(spark: SparkSession, kept_root: str) -> DataFrame | None:
-    """The delivery rows currently kept, or None before any file has been read."""
+    """The delivery rows currently kept, or None before any file has been read.
+
+    A file that landed again, corrected, replaces its earlier version: of each ``source_file`` only the rows with the
+    latest ``landed_at`` count.
+    """
     parts = kept_parts(spark, kept_root)
-    return spark.read.parquet(*[p["path"] for p in parts]) if parts else None
+    if not parts:
+        return None
+    rows = spark.read.parquet(*[p["path"] for p in parts])
+    latest = rows.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    return rows.join(latest, ["source_file", "landed_at"], "left_semi").select(*rows.columns)

@@ -4,7 +4,6 @@ import csv
 import datetime as dt
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airtrack.operators.quality import CURRENT_RULES, rule_counts
@@ -12,7 +11,7 @@ from airtrack.plans.outcomes import monthly_visits_of, reportable_visits
 from airtrack.sources.csv_blocks import load_deliveries
 from airtrack.sources.deliveries import DELIVERED_COLUMNS
 from airtrack.streaming.checks import delivery_check_results, start_delivery_checks
-from airtrack.streaming.ingest import kept_delivery, start_delivery_ingest
+from airtrack.streaming.ingest import ingest_landed, kept_delivery, start_delivery_ingest
 from airtrack.streaming.visits import current_monthly_visits, start_monthly_visits
 
 SCHEMA = ", ".join(f"`{c}` string" for c in DELIVERED_COLUMNS) + ", source_file string, line_no long, landed_at timestamp_ntz"
@@ -37,14 +36,13 @@ def test_ingest_keeps_newest_named_delivery_across_restarts(spark, scratch):
     for i, df in enumerate(files):
         df.repartition(3).write.parquet(f"{root}/landing/{i:05d}")
         # Stop and restart from the checkpoint after every arrival.
-        q = start_delivery_ingest(spark, f"{root}/landing/*", df.schema, f"{root}/checkpoint", f"{root}/kept",
-                                  on_replace=lambda kept, path: replaced.append(path))
-        q.awaitTermination()
+        ingest_landed(spark, f"{root}/landing/*", df.schema, f"{root}/checkpoint", f"{root}/kept",
+                      lambda kept, path: replaced.append(kept.count()))
     kept = kept_delivery(spark, f"{root}/kept")
     assert sorted(r["source_file"] for r in kept.select("source_file").distinct().collect()) == ["Log 2019-06-10.csv"]
     assert kept.count() == 5
     assert kept.select("line_no").distinct().count() == 5
-    assert len(replaced) > 2  # every part of a kept delivery
+    assert replaced == [3, 5]  # each kept delivery once, though it landed in three parts
 
 
 def test_parts_of_one_delivery_belong_together(spark, scratch):
@@ -74,13 +72,11 @@ def test_failed_staging_is_tried_again_and_a_new_stream_is_heard(spark, scratch)
         staged.append(kept.count())
 
     def run(checkpoint):
-        start_delivery_ingest(spark, f"{root}/landing/*", a.schema, f"{root}/{checkpoint}", f"{root}/kept",
-                              on_replace=stage).awaitTermination()
+        return ingest_landed(spark, f"{root}/landing/*", a.schema, f"{root}/{checkpoint}", f"{root}/kept", stage)
 
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(RuntimeError):
         run("cp")
-    assert kept_delivery(spark, f"{root}/kept") is None
-    run("cp")
+    assert run("cp") is not None and run("cp") is None
     assert staged == [3]
     _delivery(spark, "Log 2019-06-10.csv", 5, dt.datetime(2019, 6, 11)).coalesce(1).write.parquet(f"{root}/landing/1")
     run("another")  # reads both files again from the start
@@ -88,6 +84,19 @@ def test_failed_staging_is_tried_again_and_a_new_stream_is_heard(spark, scratch)
     assert kept_delivery(spark, f"{root}/kept").count() == 5
 
 
+def test_a_corrected_file_replaces_its_older_version(spark, scratch):
+    root = f"{scratch}/corrected"
+    name = "Log 2019-06-10.csv"
+    for i, df in enumerate([
+        _delivery(spark, name, 9, dt.datetime(2019, 6, 11)), _delivery(spark, "Log b 2019-06-10.csv", 2, dt.datetime(2019, 6, 11)),
+        _delivery(spark, name, 4, dt.datetime(2019, 6, 12)).withColumn("isci", F.lit("corrected")),
+    ]):
+        df.repartition(2).write.parquet(f"{root}/landing/{i}")
+    start_delivery_ingest(spark, f"{root}/landing/*", df.schema, f"{root}/cp", f"{root}/kept").awaitTermination()
+    kept = kept_delivery(spark, f"{root}/kept").collect()
+    assert sorted((r.source_file, r.isci) for r in kept) == [(name, "corrected")] * 4 + [("Log b 2019-06-10.csv", None)] * 2
+
+
 def test_delivered_csv_files_reach_checks_and_the_kept_delivery(spark, scratch, tmp_path):
     # Made-up lines with quotes, line breaks, a blank line, and columns in another order in the second file.
     odd = {"omd_id": "a1", "network": ' A "B", c\r\nd ', "spotlength": "1,030", "isci": "N/A", "program_aired": "Café"}
