@@ -162,47 +162,33 @@ def repeated_keys(df: DataFrame, key: str, group_cols=()) -> DataFrame:
     )
 
 
+def row_prints(values: list[Column]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row's values, so that rows compare without carrying them along.
+
+    Spark's hashes leave out NULLs, so which values are NULL is hashed as well.
+    """
+    missing = F.array(*[value.isNull() for value in values])
+    return [F.xxhash64(F.lit(lane), missing, *values) for lane in (1, 2)]
+
+
 def repeated_lines(df: DataFrame, file_col: str, line_col: str, key: str, content_cols) -> DataFrame:
     """Lines whose key already appeared at a smaller line number of the same file.
 
-    Keys that repeat are found by a key-only count; for their lines only, the
-    first line of each key and its content come from one aggregate
-    (``min_by`` over a struct, combined map-side), which is joined back to the
-    lines by file and null-safe key.  A hot key is handled by AQE's skew-join
-    split of the large side; no window holds a whole key in one task.
+    Each line is reduced to its key, its number and a print of its content in the scan.  One aggregate, combined before
+    its shuffle, gives every key's first line, and the lines are joined to that index by file and null-safe key.  The
+    join has one row per key on one side, so Spark can split a hot key's lines over tasks on the other.
     """
-    content = F.struct(*[F.col(c) for c in content_cols])
-    # A key-only count first: only lines of keys that repeat go on to the
-    # aggregate that carries whole lines.
-    repeated = (
-        df.groupBy(file_col, key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select(F.col(file_col).alias("_r_file"), F.col(key).alias("_r_key"))
+    slim = df.select(
+        F.col(file_col), F.col(line_col), F.col(key), F.struct(*row_prints([F.col(c) for c in content_cols])).alias("_print")
     )
-    df = df.join(repeated, (F.col(file_col) == F.col("_r_file")) & F.col(key).eqNullSafe(F.col("_r_key")),
-                 "left_semi")
     firsts = (
-        df.groupBy(file_col, key)
-        .agg(
-            F.min(line_col).alias("_first_line"),
-            F.min_by(content, F.col(line_col)).alias("_first_content"),
-            F.count(F.lit(1)).alias("_n"),
-        )
+        slim.groupBy(file_col, key)
+        .agg(F.min(F.struct(F.col(line_col).alias("line"), F.col("_print").alias("print"))).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select(
-            F.col(file_col).alias("_f_file"), F.col(key).alias("_f_key"),
-            "_first_line", "_first_content",
-        )
+        .select(F.col(file_col).alias("_f_file"), F.col(key).alias("_f_key"), "_first")
     )
-    joined = df.join(
-        firsts,
-        (F.col(file_col) == F.col("_f_file")) & F.col(key).eqNullSafe(F.col("_f_key")),
-        "inner",
-    ).where(F.col(line_col) > F.col("_first_line"))
-    identical = F.lit(True)
-    for c in content_cols:
-        identical = identical & F.col(c).eqNullSafe(F.col("_first_content")[c])
-    return joined.select(
-        F.col(file_col), F.col(line_col), F.col(key),
-        F.col("_first_line").alias("first_line_no"),
-        identical.alias("identical"),
+    joined = slim.join(firsts, (F.col(file_col) == F.col("_f_file")) & F.col(key).eqNullSafe(F.col("_f_key")))
+    return joined.where(F.col(line_col) > F.col("_first.line")).select(
+        file_col, line_col, key, F.col("_first.line").alias("first_line_no"),
+        (F.col("_print") == F.col("_first.print")).alias("identical"),
     )

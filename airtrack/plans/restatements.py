@@ -14,6 +14,7 @@ from airtrack.functions.dates import parse_date_text
 from airtrack.functions.names import file_date
 from airtrack.functions.numbers import parse_number_text
 from airtrack.functions.text import as_missing
+from airtrack.operators.quality import row_prints
 from airtrack.plans.staging import DATE_COLUMNS, NUMBER_COLUMNS
 from airtrack.sources.deliveries import DELIVERED_COLUMNS
 from airtrack.sources.tables import read_table
@@ -26,15 +27,6 @@ def delivered_value(c: str) -> Column:
     return parse_number_text(c) if c in NUMBER_COLUMNS else as_missing(c)
 
 
-def lines_fingerprint(values: list[Column]) -> list[Column]:
-    """Two sums of hashes that together tell collections of rows apart, repeats included, in any order.
-
-    Hashes leave out NULLs, so which values are NULL is hashed as well.
-    """
-    missing = F.array(*[value.isNull() for value in values])
-    return [F.sum(F.xxhash64(F.lit(lane), missing, *values).cast("decimal(20,0)")) for lane in (1, 2)]
-
-
 def restatements_of(airing_log: DataFrame) -> DataFrame:
     """Per dated file and airing id: added, dropped or changed since the file before it, with lines and spend.
 
@@ -42,7 +34,8 @@ def restatements_of(airing_log: DataFrame) -> DataFrame:
     """
     dated = airing_log.where(file_date("source_file").isNotNull())
     values = [delivered_value(c) for c in DELIVERED_COLUMNS]
-    first, second = lines_fingerprint(values)
+    # Sums of hashes tell collections of lines apart, repeats included, in any order.
+    first, second = [F.sum(lane.cast("decimal(20,0)")) for lane in row_prints(values)]
     keys = dated.groupBy("source_file", as_missing("omd_id").alias("omd_id")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(parse_number_text("spot_rate")).alias("spend"),
         F.struct(first.alias("first"), second.alias("second")).alias("print"),

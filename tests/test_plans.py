@@ -1,5 +1,6 @@
 """Physical-plan properties: built-in expressions only, filters at the scan, no global window."""
 
+from airtrack.operators.quality import repeated_lines
 from airtrack.plans import checks, master, outcomes, reports
 
 
@@ -36,3 +37,27 @@ def test_master_numbering_has_no_single_partition_window(spark, data_root):
         if "SinglePartition" in line:
             assert "_part" in line or any("_part" in above for above in lines[max(0, place - 3) : place])
         assert not ("Window" in line and "row_number()" in line)
+
+
+def test_a_hot_key_of_repeated_lines_is_split_over_tasks(spark):
+    hot = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "'f' AS file", "id AS line", "if(id % 3 = 0, 'hot', cast(id div 2 AS string)) AS key", "id % 5 AS content")
+    for name, value in hot.items():
+        spark.conf.set(name, value)
+    try:
+        found = repeated_lines(rows, "file", "line", "key", ["content"])
+        got = found.selectExpr("count(*)", "count_if(key = 'hot')", "count_if(identical AND key = 'hot')")
+        counts = tuple(got.first())
+        found.write.format("noop").mode("overwrite").save()
+        found.collect()
+        assert "skew=true" in _plan(found)
+    finally:
+        for name in hot:
+            spark.conf.unset(name)
+    lines = [(i, "hot" if i % 3 == 0 else i // 2) for i in range(60_000)]
+    assert counts == (len(lines) - len({key for _, key in lines}), 19_999, 3_999)

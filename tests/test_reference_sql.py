@@ -7,6 +7,8 @@ from compare import compare, duck_connection
 from airtrack.plans import (
     checks,
     checks_sql,
+    loading,
+    loading_sql,
     master,
     master_sql,
     outcomes,
@@ -73,6 +75,7 @@ CASES = {
     "monthly_grid_changes": (outcomes.monthly_grid_changes, outcomes_sql.MONTHLY_GRID_CHANGES_SQL),
     "weekly_outcomes": (outcomes.weekly_outcomes, outcomes_sql.WEEKLY_OUTCOMES_SQL),
     "airing_response": (response.airing_response, response_sql.AIRING_RESPONSE_SQL),
+    "load_content_check": (loading.load_content_check, loading_sql.LOAD_CONTENT_CHECK_SQL),
     "delivery_restatements": (restatements.delivery_restatements, restatements_sql.DELIVERY_RESTATEMENTS_SQL),
     "daily_totals_review": (checks.daily_totals_review, restatements_sql.DAILY_TOTALS_REVIEW_SQL),
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtrack.operators.time_windows import window_sums
 from airtrack.plans.checks import review_of
+from airtrack.plans.loading import content_check_of
 from airtrack.plans.response import attribute_visits, build_attribution
 from airtrack.plans.restatements import restatements_of
 from airtrack.plans.staging import build_staging
@@ -90,3 +91,18 @@ def test_the_usual_is_the_median_of_the_same_weekdays_there_are(spark):
     assert (got[last].usual_spots, got[last].accepted) == (25.0, False)  # four days; the last total is too low
     assert got[last - dt.timedelta(days=7)].usual_spots == 30.0  # three days
     assert got[last - dt.timedelta(days=8)].usual_spots is None and not got[last - dt.timedelta(days=8)].accepted
+
+
+def test_one_changed_value_shows_in_staging(spark):
+    lines = [("2019-06-10", {"omd_id": str(i), "spot_date": "6/1/19", "spot_rate": "1,000.5", "isci": "x"}) for i in range(4)]
+    delivered = _log(spark, lines)
+    staged = build_staging(delivered, spark.createDataFrame(
+        [("1", "5", "5", "5", "N", None)] * 2, "omd_id string, lift_total string, lift_acom string, lift_dna string, Outlier string, Outlier_Category string"))
+    changed = staged.where("line_no <> 3").withColumns({
+        "spot_rate": F.when(F.col("line_no") == 1, F.lit(9)).otherwise(F.col("spot_rate")).cast("decimal(15,5)"),
+        "isci": F.when(F.col("line_no") != 2, F.col("isci")), "spot": F.when(F.col("line_no") == 0, "old"),
+    })
+    got = {r.column_name: tuple(r)[1:] for r in content_check_of(delivered, changed).collect()}
+    # delivered, held back, lost, altered, unchanged, foreign
+    assert got["omd_id"] == got["spot_date"] == (4, 1, 0, 0, 3, 0)
+    assert got["spot_rate"] == (4, 1, 0, 1, 2, 0) and got["isci"] == (4, 1, 1, 0, 2, 0) and got["spot"] == (0, 0, 0, 0, 0, 1)
