@@ -190,3 +190,23 @@ def test_archives_give_back_every_page(spark, scratch):
         assert (r.payload_bytes, r.payload_digest) == (len(raw), hashlib.sha1(raw).hexdigest())
         assert (r.payload is None) if revisit else (bytes(r.payload) == raw)
     warc.write_archives(pages.limit(0), f"{scratch}/none", "2024-01-01T00:00:00Z")
+
+
+def test_a_passage_is_found_wherever_a_very_long_text_is_cut(spark):
+    # Random letters, so nothing repeats but the passages put in; capitals on both sides end each match exactly.
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnop", k=n))
+    passages = [letters(900) for _ in range(4)]
+    places = [5, (1 << 20) - 450, (1 << 21) - 450, (1 << 21) + 300_000]
+    long = ""
+    for k, (place, passage) in enumerate(zip(places, passages)):
+        long += letters(place - len(long) - 1) + "ABCD"[k] + passage + "EFGH"[k]
+    short = ["x" + passage + "y" for passage in passages]
+    docs = spark.createDataFrame([(0, long)] + list(enumerate(short, 1)), "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_text.without_repeats(docs, min_bytes=400).collect()}
+    left = long
+    for passage in passages:
+        left = left.replace(passage, "")
+    assert (got[0].n_bytes, got[0].n_removed, got[0].n_spans) == (len(long), 3600, 4)
+    assert bytes(got[0].kept).decode() == left
+    assert all((got[i].n_removed, bytes(got[i].kept)) == (900, b"xy") for i in range(1, 5))
