@@ -172,9 +172,8 @@ def attributed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits)
     staged = master_n = weekly_n = monthly_n = None
     if passed:
         run = new_run_dir(spark, "attributed")
-        staging = build_staging(airing, attribution)
-        write_csv(csv_ready(staging), f"{run}/attributed_delivery")
-        staged_df = _write_parquet(staging, f"{run}/staging")
+        staged_df = _write_parquet(build_staging(airing, attribution), f"{run}/staging")
+        write_csv(csv_ready(staged_df), f"{run}/attributed_delivery")
         master = build_and_write_master(staged_df, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
         counts = publish_reports(master, spark, tables_dir, f"{run}/{_delivery_folder(spark, source_file)}")
         staged, master_n = staged_df.count(), master.count()
