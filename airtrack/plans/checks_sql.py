@@ -5,8 +5,8 @@ Views carry the stored tables' names (``airing_log``, ``attribution``).
 
 from __future__ import annotations
 
-from airtrack.operators.quality import FormatRule
 from airtrack.plans.sql_fragments import (
+    CURRENT_PATTERNS,
     NEWEST_DELIVERY_CTE,
     current_rule_counts,
     earlier_rule_counts,
@@ -19,7 +19,6 @@ from airtrack.plans.sql_fragments import (
     rule_error,
     rule_counts_sql,
 )
-from airtrack.operators.quality import CURRENT_RULES
 from airtrack.plans.staging import DATE_COLUMNS, NUMBER_COLUMNS
 from airtrack.sources.deliveries import DELIVERED_COLUMNS
 
@@ -63,13 +62,13 @@ WITH {NEWEST_DELIVERY_CTE}
 
 FORMAT_CHECK_SQL = f"""
 WITH {NEWEST_DELIVERY_CTE}
-{rule_counts_sql([FormatRule('spotlength', '(:30|:15|:20|:60)')], 'newest')}
+{rule_counts_sql({'spotlength': '(:30|:15|:20|:60)'}, 'newest')}
 """
 
 _VIOLATIONS = "\nUNION ALL\n".join(
-    f"SELECT line_no, '{r.column}' AS column_name, rank_0 AS position, {q(r.column)} AS value "
-    f"FROM pos WHERE {rule_error(r)}"
-    for r in CURRENT_RULES
+    f"SELECT line_no, '{column}' AS column_name, rank_0 AS position, {q(column)} AS value "
+    f"FROM pos WHERE {rule_error(column, pattern)}"
+    for column, pattern in CURRENT_PATTERNS.items()
 )
 
 FORMAT_VIOLATIONS_SQL = f"""

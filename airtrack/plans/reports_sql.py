@@ -45,7 +45,7 @@ grid AS ({_WEEKLY})
 {pct_change_sql('calendar_week', ['ntv_spend', 'drtv_spend', 'ntv_imps', 'drtv_imps'], 'grid')}
 ORDER BY calendar_week"""
 
-MONTHLY_SPEND_BODY = f"""
+_MONTHLY_SPEND = f"""
 SELECT CAST(date_trunc('month', calendar_spotdate) AS DATE) AS month_of,
   {_dec('sum(net_rate)')} AS tv_spend,
   {_dec('sum(imps_000)')} AS total_imps,
@@ -61,7 +61,7 @@ SELECT CAST(date_trunc('month', calendar_spotdate) AS DATE) AS month_of,
   {_dec("sum(CASE WHEN buy_type_category = 'DR' THEN imps_000 END)")} AS drtv_imps
 FROM master GROUP BY 1"""
 
-MONTHLY_SPEND_SQL = f"WITH {MASTER_CTES}\n{MONTHLY_SPEND_BODY}"
+MONTHLY_SPEND_SQL = f"WITH {MASTER_CTES}\n{_MONTHLY_SPEND}"
 
 WEEKLY_LIFT_SQL = f"""WITH {MASTER_CTES}
 SELECT calendar_week, tv_spend, lift_total, lift_acom, lift_dna,

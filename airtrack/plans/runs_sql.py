@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from airtrack.plans.checks_sql import PUBLISH_GATE_SQL
 from airtrack.plans.master_sql import MASTER_CTES
-from airtrack.plans.outcomes_sql import MONTHLY_GRID_SQL
+from airtrack.plans.outcomes_sql import MONTHLY_VISITS_SQL
 from airtrack.plans.reports_sql import WEEKLY_GRID_SQL
 from airtrack.plans.sql_fragments import current_rule_counts, earlier_rule_counts, file_date_text, missing
 
@@ -12,12 +12,11 @@ _SURPLUS = "(SELECT coalesce(sum(n - 1), 0)::BIGINT FROM (SELECT {key} AS k, cou
 
 
 _WEEKLY_BODY = WEEKLY_GRID_SQL[len(f"WITH {MASTER_CTES}\n"):].replace("ORDER BY calendar_week", "")
-_MONTHLY_BODY = MONTHLY_GRID_SQL[len(f"WITH {MASTER_CTES}\n"):].replace("ORDER BY month_of", "")
 
 _RUN_CTES = f"""{MASTER_CTES},
 gate AS ({PUBLISH_GATE_SQL}),
 weekly AS ({_WEEKLY_BODY}),
-monthly AS ({_MONTHLY_BODY}),
+monthly AS (SELECT month_of FROM ({MONTHLY_VISITS_SQL}) WHERE month_of IS NOT NULL),
 newest_file AS (SELECT min(source_file) AS source_file FROM newest)"""
 
 REPORT_BUNDLE_SQL = f"""WITH {_RUN_CTES},

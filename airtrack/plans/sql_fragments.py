@@ -7,7 +7,46 @@ difference between the two shows up as a failing comparison.
 
 from __future__ import annotations
 
-from airtrack.operators.quality import CURRENT_RULES, EARLIER_RULES, FormatRule
+# What a value of each column must start with, for the current and the earlier check of a delivery.
+CURRENT_PATTERNS = {
+    "program_starttime": r"\d{1,2}:\d\d:\d\d\s(AM|PM)$",
+    "program_endtime": r"\d{1,2}:\d\d:\d\d\s(AM|PM)",
+    "spot_starttime": r"\d{1,2}:\d\d:\d\d",
+    "spotlength": r"(:30|:15|:20|:60)",
+    "spot_date": r"\d{1,2}/\d{1,2}/\d\d",
+    "calendar_spotdate": r"\d{1,2}/\d{1,2}/\d\d",
+    "week_of": r"\d{1,2}/\d{1,2}/\d\d",
+    "buy_type": r"(U|S|PE)",
+    "dp": r"[CSXBDFLMNOPAW]",
+    "c_b_s": r"(National Cable|National Broadcast|Syndication)",
+    "airing_type": r"(Cable|Broadcast|Syndication)",
+    "product": r"(DUAL|DNA|ACOM)",
+    "message": r"(DUAL|DNA|ACOM)",
+    "network_tier": r"(small|medium|large|Syndication)",
+    "grps": r"\d",
+    "grps_actual_c3": r"\d",
+    "grps_live_sd": r"\d",
+    "grps_best_available": r"\d",
+    "adj_impressions": r"\d",
+    "imps_000": r"\d",
+    "imps_000_live_sd": r"\d",
+    "imps_000_actual_c3": r"\d",
+    "imps_000_best_available": r"\d",
+    "spot_rate": r"\d",
+}
+EARLIER_PATTERNS = {
+    "program_starttime": r"\d{1,2}:\d\d:\d\d\s(AM|PM)$",
+    "program_endtime": r"\d{1,2}:\d\d:\d\d\s(AM|PM)",
+    "spot_starttime": r"\d{1,2}:\d\d:\d\d",
+    "spotlength": r"(:30|:15|:20)",
+    "spot_date": r"\d{1,2}/\d{1,2}/\d\d\d\d",
+    "week_of": r"\d{1,2}/\d{1,2}/\d\d\d\d",
+    "buy_type": r"(U|S|PE)",
+    "dp": r"[CSXBDFLMNOPAW]",
+    "c_b_s": r"(National Cable|National Broadcast|Syndication)",
+    "product": r"(DUAL|DNA|ACOM)",
+    "message": r"(DUAL|DNA|ACOM)",
+}
 
 _SHORT = r"(\d{1,2})/(\d{1,2})/(\d{2})"
 _LONG = r"(\d{1,2})/(\d{1,2})/(\d{4})"
@@ -62,33 +101,30 @@ def blank(c: str) -> str:
     return f"({c} IS NULL OR {c} = '')"
 
 
-def rule_error(rule: FormatRule) -> str:
-    c = q(rule.column)
-    text = f"replace({c}, ',', '')" if rule.ignore_commas else c
-    return f"(NOT {blank(c)} AND NOT regexp_matches({text}, '^(?:{rule.pattern})'))"
+def rule_error(column: str, pattern: str) -> str:
+    """A present value that doesn't match; numbers are checked without their commas."""
+    text = f"replace({q(column)}, ',', '')" if pattern == r"\d" else q(column)
+    return f"(NOT {blank(q(column))} AND NOT regexp_matches({text}, '^(?:{pattern})'))"
 
 
-def rule_counts_sql(rules, source: str, group_cols=()) -> str:
+def rule_counts_sql(patterns: dict[str, str], source: str, group_cols=()) -> str:
     """One SELECT per rule, unioned: (group..., column_name, rows, blanks, errors, valid)."""
-    g = ", ".join(group_cols)
-    g_sel = (g + ", ") if g else ""
-    g_by = f" GROUP BY {g}" if g else ""
+    groups = "".join(f"{c}, " for c in group_cols)
     parts = []
-    for r in rules:
-        c = q(r.column)
+    for column, pattern in patterns.items():
         parts.append(
-            f"SELECT {g_sel}'{r.column}' AS column_name, count(*)::BIGINT AS rows, "
-            f"count(*) FILTER (WHERE {blank(c)})::BIGINT AS blanks, "
-            f"count(*) FILTER (WHERE {rule_error(r)})::BIGINT AS errors, "
-            f"(count(*) - count(*) FILTER (WHERE {blank(c)}) - count(*) FILTER (WHERE {rule_error(r)}))::BIGINT AS valid "
-            f"FROM {source}{g_by}"
+            f"SELECT {groups}'{column}' AS column_name, count(*)::BIGINT AS rows, "
+            f"count(*) FILTER (WHERE {blank(q(column))})::BIGINT AS blanks, "
+            f"count(*) FILTER (WHERE {rule_error(column, pattern)})::BIGINT AS errors, "
+            f"count(*) FILTER (WHERE NOT {blank(q(column))} AND NOT {rule_error(column, pattern)})::BIGINT AS valid "
+            f"FROM {source}" + (f" GROUP BY {', '.join(group_cols)}" if group_cols else "")
         )
     return "\nUNION ALL\n".join(parts)
 
 
 def current_rule_counts(source: str, group_cols=()) -> str:
-    return rule_counts_sql(CURRENT_RULES, source, group_cols)
+    return rule_counts_sql(CURRENT_PATTERNS, source, group_cols)
 
 
 def earlier_rule_counts(source: str, group_cols=()) -> str:
-    return rule_counts_sql(EARLIER_RULES, source, group_cols)
+    return rule_counts_sql(EARLIER_PATTERNS, source, group_cols)

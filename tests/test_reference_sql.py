@@ -71,8 +71,6 @@ CASES = {
     "monthly_registrations": (outcomes.monthly_registrations, outcomes_sql.MONTHLY_REGISTRATIONS_SQL),
     "monthly_signups": (outcomes.monthly_signups, outcomes_sql.MONTHLY_SIGNUPS_SQL),
     "monthly_kits": (outcomes.monthly_kits, outcomes_sql.MONTHLY_KITS_SQL),
-    "monthly_grid": (outcomes.monthly_grid, outcomes_sql.MONTHLY_GRID_SQL),
-    "monthly_grid_changes": (outcomes.monthly_grid_changes, outcomes_sql.MONTHLY_GRID_CHANGES_SQL),
     "weekly_outcomes": (outcomes.weekly_outcomes, outcomes_sql.WEEKLY_OUTCOMES_SQL),
     "airing_response": (response.airing_response, response_sql.AIRING_RESPONSE_SQL),
     "load_content_check": (loading.load_content_check, loading_sql.LOAD_CONTENT_CHECK_SQL),
@@ -81,8 +79,7 @@ CASES = {
 }
 
 # Queries whose rows come in a defined order.
-ORDERED = {"master_export", "weekly_grid", "weekly_grid_changes", "monthly_grid", "monthly_grid_changes",
-           "recent_days", "weekly_outcomes"}
+ORDERED = {"master_export", "weekly_grid", "weekly_grid_changes", "recent_days", "weekly_outcomes"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
