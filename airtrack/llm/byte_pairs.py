@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,10 @@ KEPT_PIECE = 48
 MAX_ARCS = 250_000
 MAX_AHEAD = 80_000
 
+# Texts handled at once, and pieces of a long text: what they need besides their tokens is then small.
+SLICE_ROWS = 250
+RUN_PIECES = 1 << 15
+
 # Bytes of lookahead that choose the arcs to try.
 AHEAD = 5
 
@@ -155,9 +161,15 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Tokens of a text, split into pieces first, as 32-bit integers."""
+        split = self.split_ascii if text.isascii() else self.split
+        if len(text) <= RUN_PIECES:
+            return self._encode_pieces(split.findall(text))
+        matches = map(methodcaller("group"), split.finditer(text))
+        return b"".join(map(self._encode_pieces, batched(matches, RUN_PIECES)))
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> bytes:
         if len(self.pieces) > MAX_PIECES:
             self.pieces, self.older = {}, self.pieces
-        pieces = (self.split_ascii if text.isascii() else self.split).findall(text)
         known, passing = self.pieces, []
         for piece in set(pieces).difference(known):
             known[piece] = self.older.get(piece) or np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
@@ -210,6 +222,11 @@ def _decoded(lists: pa.ListArray, tokens: dict[int, bytes], run: int) -> pa.Arra
     return pa.array(out, pa.string())
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in batches:
+        yield from (rows.slice(k, SLICE_ROWS) for k in range(0, max(1, len(rows)), SLICE_ROWS))
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each text as array<int>, by a ``.tiktoken`` rank file; none for a null or empty text."""
     content = Path(tokenizer_file).read_bytes()
@@ -217,7 +234,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content)
-        for texts in batches:
+        for texts in _slices(batches):
             yield _encoded(texts, encoder)
 
     return encoded(text)
@@ -230,7 +247,7 @@ def decode(ids: Column, tokenizer_file: str, run: int = 1 << 16) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _token_bytes(content)
-        for lists in batches:
+        for lists in _slices(batches):
             yield _decoded(lists, tokens, run)
 
     return decoded(ids)
@@ -246,7 +263,7 @@ def round_trip(text: Column, tokenizer_file: str, run: int = 1 << 16) -> Column:
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content)
-        for texts in batches:
+        for texts in _slices(batches):
             ids = _encoded(texts, encoder)
             yield pa.StructArray.from_arrays([ids, _decoded(ids, encoder.tokens, run)], ["ids", "decoded"])
 
