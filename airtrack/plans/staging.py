@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from airtrack.functions.dates import date_text_present, parse_date_text
 from airtrack.functions.numbers import parse_number_text
 from airtrack.functions.text import as_missing, mark_invalid_chars, remove_chars
+from airtrack.operators.heavy_keys import left_join
 from airtrack.sources.deliveries import (
     DELIVERED_COLUMNS,
     LIFT_COLUMNS,
@@ -69,21 +70,30 @@ def attach_lift(rows: DataFrame, lifts: DataFrame) -> DataFrame:
     """Left-join typed attribution to delivered rows on the normalised key.
 
     NULL keys match each other and repeated keys on either side multiply
-    rows, as the lift file is defined.  The join is a shuffle join on the key;
-    AQE splits a hot key's partition on the larger side.
+    rows, as the lift file is defined.
     """
-    left = rows.withColumn("_key", as_missing("omd_id"))
-    right = lifts.select(F.col("omd_id").alias("_r_key"), *ATTRIBUTION_COLUMNS)
-    return left.join(right, F.col("_key").eqNullSafe(F.col("_r_key")), "left").drop("_key", "_r_key")
+    return lifted(rows.withColumn("_key", as_missing("omd_id")), lifts).drop("_key")
+
+
+def lifted(rows: DataFrame, lifts: DataFrame) -> DataFrame:
+    """``rows`` with the lifts of their ``_key``."""
+    return left_join(rows, lifts.select(F.col("omd_id").alias("_key"), *ATTRIBUTION_COLUMNS), "_key")
+
+
+def typed_rows(airing_log: DataFrame) -> DataFrame:
+    """The newest delivery typed and date-checked, with the ``_key`` that its lifts go by."""
+    return without_date_rejects(newest_delivery(airing_log)).select(
+        as_missing("omd_id").alias("_key"), *[typed_column(c) for c in DELIVERED_COLUMNS], "source_file", "line_no"
+    )
 
 
 def build_staging(airing_log: DataFrame, attribution: DataFrame) -> DataFrame:
-    """The staged rows for the newest delivery: typed, attributed, date-checked."""
-    newest = without_date_rejects(newest_delivery(airing_log))
-    attributed = attach_lift(newest, attribution_scan(attribution))
-    return attributed.select(
-        *[typed_column(c) for c in DELIVERED_COLUMNS],
-        *ATTRIBUTION_COLUMNS, "source_file", "line_no",
+    """The staged rows for the newest delivery: typed, attributed, date-checked.
+
+    Values are parsed before lifts multiply the rows.
+    """
+    return lifted(typed_rows(airing_log), attribution_scan(attribution)).select(
+        *DELIVERED_COLUMNS, *ATTRIBUTION_COLUMNS, "source_file", "line_no"
     )
 
 
