@@ -18,7 +18,7 @@ from airtrack.streaming.versions import pointer_rows, record_version, write_vers
 
 
 def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint: str, results: str,
-                          rules=CURRENT_RULES) -> StreamingQuery:
+                          rules=CURRENT_RULES, files_per_batch: int = 1) -> StreamingQuery:
     """Start the checks stream; it stops after every landed file has been checked.
 
     ``schema`` is None for CSV files as delivered.
@@ -35,7 +35,7 @@ def start_delivery_checks(spark: SparkSession, landing: str, schema, checkpoint:
             batch.unpersist()
 
     return (
-        delivery_stream(spark, landing, schema)
+        delivery_stream(spark, landing, schema, files_per_batch)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

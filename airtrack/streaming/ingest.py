@@ -112,13 +112,13 @@ def stage_kept(spark: SparkSession, kept_root: str, stage: Callable[[DataFrame,
 
 
 def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is read.
 
     ``schema`` is None for CSV files as delivered.
     """
     writer = (
-        delivery_stream(spark, landing, schema)
+        delivery_stream(spark, landing, schema, files_per_batch)
         .writeStream.foreachBatch(keep_newest_batch(spark, kept_root, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
@@ -127,9 +127,9 @@ def start_delivery_ingest(spark: SparkSession, landing: str, schema, checkpoint:
 
 
 def ingest_landed(spark: SparkSession, landing: str, schema, checkpoint: str, kept_root: str,
-                  stage: Callable[[DataFrame, str], None]) -> str | None:
+                  stage: Callable[[DataFrame, str], None], files_per_batch: int = 1) -> str | None:
     """Read every file that has landed since the last run, then stage the newest delivery once if it changed."""
-    start_delivery_ingest(spark, landing, schema, checkpoint, kept_root).awaitTermination()
+    start_delivery_ingest(spark, landing, schema, checkpoint, kept_root, files_per_batch=files_per_batch).awaitTermination()
     return stage_kept(spark, kept_root, stage)
 
 
