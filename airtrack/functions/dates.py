@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from airtrack.functions.text import _col, as_missing
 
 # Shapes of the accepted forms, each matching the whole value.
-MONTH_FIRST_SHORT_YEAR = r"^\d{1,2}/\d{1,2}/\d{2}\z"
-MONTH_FIRST_LONG_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+MONTH_FIRST_DATE = r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})\z"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Two-digit years at or above this value are read as 19xx, the rest as 20xx.
@@ -25,20 +24,16 @@ TWO_DIGIT_YEAR_PIVOT = 69
 def parse_date_text(c: str | Column) -> Column:
     """Parse delivered date text to a ``DateType`` column, NULL when it is not a date.
 
-    Spark's strict parsers reject impossible days.  A two-digit year parses
-    into 2000-2099 and is moved back a century from the pivot on; 19xx and
-    20xx years a century apart have the same leap days, so no valid date is
-    lost by the shift.
+    Month-first text is put in ISO order and cast, which rejects impossible days and is much faster than parsing by
+    a pattern.
     """
     s = _col(c)
-    short = F.try_to_date(s, "M/d/yy")
-    short = F.when(F.year(short) >= 2000 + TWO_DIGIT_YEAR_PIVOT, F.add_months(short, -1200)).otherwise(short)
-    return (
-        F.when(s.rlike(MONTH_FIRST_SHORT_YEAR), short)
-        .when(s.rlike(MONTH_FIRST_LONG_YEAR), F.try_to_date(s, "M/d/yyyy"))
-        .when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
-        .otherwise(F.lit(None).cast("date"))
-    )
+    month, year = F.substring_index(s, "/", 1), F.substring_index(s, "/", -1)
+    day = F.substring_index(F.substring_index(s, "/", 2), "/", -1)
+    century = F.when(F.length(year) == 4, "").when(year >= str(TWO_DIGIT_YEAR_PIVOT), "19").otherwise("20")
+    return F.when(s.rlike(MONTH_FIRST_DATE), F.concat(century, year, F.lit("-"), month, F.lit("-"), day)).when(
+        s.rlike(ISO_DATE), s
+    ).try_cast("date")
 
 
 def date_text_present(c: str | Column) -> Column:

@@ -6,6 +6,8 @@ an empty string or as ``N/A``; all three mean the same thing downstream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def compiled_apart(c: str | Column, change: Callable[[Column], Column]) -> Column:
+    """``change`` of a column, as a higher-order function.
+
+    Spark compiles a wide projection or filter into one method, which runs interpreted once it is too long for the JVM's
+    compiler.  One with a higher-order function in it is compiled in short pieces instead, and runs several times faster.
+    """
+    return F.transform(F.array(_col(c)), change)[0]
+
+
 def as_missing(c: str | Column) -> Column:
     """The text, or NULL where it is one of the missing-value tokens."""
     c = _col(c)

@@ -10,14 +10,12 @@ by ``date_rejects``) instead of loading a wrong or missing date.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrack.functions.dates import date_text_present, parse_date_text
 from airtrack.functions.numbers import parse_number_text
-from airtrack.functions.text import as_missing, mark_invalid_chars, remove_chars
+from airtrack.functions.text import as_missing, compiled_apart, mark_invalid_chars, remove_chars
 from airtrack.operators.heavy_keys import left_join
 from airtrack.sources.deliveries import (
     DELIVERED_COLUMNS,
@@ -51,19 +49,18 @@ def typed_column(c: str) -> Column:
     if c in NUMBER_COLUMNS:
         return parse_number_text(c).alias(c)
     if c in TITLE_COLUMNS:
-        return mark_invalid_chars(as_missing(remove_chars(c, "'"))).alias(c)
+        return compiled_apart(c, lambda title: mark_invalid_chars(as_missing(remove_chars(title, "'")))).alias(c)
     return mark_invalid_chars(as_missing(c)).alias(c)
 
 
-def unreadable_date(c: str) -> Column:
+def unreadable_date(c: str | Column) -> Column:
     """True when a date column holds text that claims to be a date but is not one."""
     return date_text_present(c) & parse_date_text(c).isNull()
 
 
 def without_date_rejects(rows: DataFrame) -> DataFrame:
     """Delivered rows whose five date columns are all missing or readable."""
-    bad = reduce(lambda a, b: a | b, [unreadable_date(c) for c in DATE_COLUMNS])
-    return rows.where(~bad)
+    return rows.where(~F.exists(F.array(*DATE_COLUMNS), unreadable_date))
 
 
 def attach_lift(rows: DataFrame, lifts: DataFrame) -> DataFrame:
