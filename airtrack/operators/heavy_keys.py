@@ -36,11 +36,14 @@ def is_one_of(key: str, keys: list) -> Column:
     return known | F.col(key).isNull() if None in keys else known
 
 
-def left_join(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
-    """``rows`` with all matches of their ``key``, or NULLs where there is none; NULL keys match each other."""
+def left_join(rows: DataFrame, matches: DataFrame, key: str, heavy: list | None = None) -> DataFrame:
+    """``rows`` with all matches of their ``key``, or NULLs where there is none; NULL keys match each other.
+
+    ``heavy`` spares counting the keys again where the heavy ones are known.
+    """
     right = matches.withColumnRenamed(key, "_match_key")
     same = F.col(key).eqNullSafe(F.col("_match_key"))
-    heavy = heavy_keys(rows, matches, key)
+    heavy = heavy_keys(rows, matches, key) if heavy is None else heavy
     if not heavy:
         return rows.join(right, same, "left").drop("_match_key")
     others = rows.where(~is_one_of(key, heavy)).join(right.where(~is_one_of("_match_key", heavy)), same, "left")

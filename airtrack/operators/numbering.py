@@ -12,7 +12,8 @@ forms are offered instead:
   rows (a random final key splits runs of identical rows, which are
   interchangeable) and is written once to the shared checkpoint folder.  A
   row's number is its position in its file plus the rows in the files before
-  it, so reading the files is all that numbering takes.
+  it, so reading the files is all that numbering takes.  A row can stand for
+  several rows that follow each other; it then takes as many numbers.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 DEFAULT_RANGE_WIDTH = 1 << 20
 
 
-def _running_offsets(counts: DataFrame, key: str) -> DataFrame:
+def _running_offsets(counts: DataFrame, key: str, *kept: str) -> DataFrame:
     """Rows before each key value, from a (key, _n) table with one row per key."""
     before = Window.orderBy(F.col(key).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return counts.select(key, *kept, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
 
 
 def number_by_ordinal(
@@ -59,9 +60,16 @@ def number_by_ordinal(
     )
 
 
-def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1, seed: int = 17) -> DataFrame:
+# Rows of a written file whose positions are counted together.
+BLOCK_ROWS = 1 << 12
+
+
+def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1, seed: int = 17,
+                    weight: str | None = None) -> DataFrame:
     """Add ``out`` = start, start+1, ... following ``order`` across the whole frame.
 
+    With ``weight``, a column of positive whole numbers, a row takes that many numbers and ``out`` is the first of them.
+
     Requires a checkpoint directory (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``): the sorted rows are written there, the
     only copy made of them, so that the numbers stay fixed even when an
@@ -76,18 +84,25 @@ def number_in_order(df: DataFrame, order: list[Column], out: str, start: int = 1
     folder = f"{shared.rstrip('/')}/numbered-{uuid.uuid4().hex}"
     # A range sort reads its input twice, first for a sample; dealt out beforehand, the rows are worked out only once.
     dealt = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt.withColumn("_tie", F.rand(seed)).orderBy(*order, F.col("_tie")).drop("_tie").write.parquet(folder)
+    # The final key is written too: a projection of very many columns, once inlined into the sort, is too long to be compiled.
+    dealt.withColumn("_tie", F.rand(seed)).orderBy(*order, F.col("_tie")).write.parquet(folder)
     # Spark numbers a sort's partitions in its files' names, and the files of one partition after that.
     name = F.col("_metadata.file_name")
     number = lambda pattern: F.regexp_extract(name, pattern, 1).cast("long")
+    index = F.col("_metadata.row_index")
     located = spark.read.schema(df.schema).parquet(folder).withColumns({
-        "_part": F.struct(number(r"^part-(\d+)").alias("task"), number(r"-c(\d+)\.").alias("file")),
-        "_in_file": F.col("_metadata.row_index"),
+        "_part": F.struct(number(r"^part-(\d+)").alias("task"), number(r"-c(\d+)\.").alias("file"),
+                          F.floor(index / BLOCK_ROWS).alias("block")),
+        "_in_part": index % BLOCK_ROWS,
     })
-    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per written file: as few as the partitions of the sort.
-    offsets = F.broadcast(_running_offsets(counts, "_part").withColumnRenamed("_part", "_o_part"))
+    taken = F.lit(1) if weight is None else F.col(weight)
+    further = F.when(taken > 1, F.struct(F.col("_in_part").alias("at"), (taken - 1).cast("long").alias("n")))
+    counts = located.groupBy("_part").agg(F.sum(taken).alias("_n"), F.collect_list(further).alias("_further"))
+    # One row per block and one entry per row that takes several numbers.
+    offsets = F.broadcast(_running_offsets(counts, "_part", "_further").withColumnRenamed("_part", "_o_part"))
     joined = located.join(offsets, F.col("_part") == F.col("_o_part"))
-    return joined.withColumn(out, (F.col("_before") + F.col("_in_file") + F.lit(start)).cast("long")).drop(
-        "_part", "_o_part", "_in_file", "_before"
-    )
+    first = F.col("_before") + F.col("_in_part") + F.lit(start)
+    if weight is not None:
+        earlier = F.filter("_further", lambda row: row["at"] < F.col("_in_part"))
+        first += F.aggregate(earlier, F.lit(0).cast("long"), lambda total, row: total + row["n"])
+    return joined.withColumn(out, first.cast("long")).drop("_part", "_o_part", "_in_part", "_before", "_further")

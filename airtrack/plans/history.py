@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrack.functions.names import file_date
-from airtrack.plans.master import MASTER_NAMES, master_from, number_master
+from airtrack.plans.master import MASTER_NAMES, numbered_master
 from airtrack.plans.reports import weekly_grid_of
 from airtrack.plans.runs import new_run_dir
-from airtrack.plans.staging import build_staging
 from airtrack.sources.tables import read_table
 from airtrack.streaming.versions import pointer_rows, record_version, write_version
 
@@ -84,8 +83,7 @@ def replay_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
             continue
         rows = airing.where(file_date("source_file") == F.lit(delivered))
         lifts = attribution if delivered == max(dates) else attribution.limit(0)
-        master = number_master(master_from(build_staging(rows, lifts), legacy)).select(*MASTER_NAMES, "row_number")
-        publish_version(spark, root, master, delivered)
+        publish_version(spark, root, numbered_master(rows, lifts, legacy), delivered)
     for place, version in enumerate(pointer_rows(spark, root).orderBy("batch_id").collect()):
         grid = weekly_grid_of(published_master(spark, root, version["label_date"]).select(*MASTER_NAMES)).select(
             F.lit(place).alias("place"), F.lit(version["label_date"]).alias("delivery_date"), "calendar_week",

@@ -10,14 +10,16 @@ numbering is the one step that must materialise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from airtrack.functions.segments import is_drtv, is_ntv
 from airtrack.functions.text import INVALID_CHAR_MARK, REPLACEMENT_CHAR, remove_chars, strip_title_chars
+from airtrack.operators.heavy_keys import heavy_keys, is_one_of, left_join
 from airtrack.operators.numbering import number_in_order
-from airtrack.plans.staging import build_staging
+from airtrack.plans.staging import ATTRIBUTION_COLUMNS, build_staging, keyed_lifts, typed_rows
+from airtrack.sources.deliveries import attribution_scan
 from airtrack.sources.tables import read_table
 
 # Agency tags: the previous agency's history and the current agency's deliveries.
@@ -185,14 +187,69 @@ def chronological_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ("spot_date", "agency_dsc", "omd_id", *rest)]
 
 
-def number_master(master: DataFrame) -> DataFrame:
-    """Add ``row_number`` 1..N in chronological order, gap-free under any partitioning."""
-    return number_in_order(master, chronological_order(), "row_number")
+# Master rows of one airing that are made at a time.
+RUN_ROWS = 1 << 14
+
+
+def numbered_master(airing_log: DataFrame, attribution: DataFrame, legacy_log: DataFrame) -> DataFrame:
+    """The master of the newest delivery with ``row_number`` 1..N in chronological order, and in that order.
+
+    An airing whose id has very many lifts, such as a missing id, is sorted once and takes as many numbers as it will have
+    rows.  Lifts come last in the order, so these rows follow each other and are made after the sort.
+    """
+    rows, lifts = typed_rows(airing_log), keyed_lifts(attribution_scan(attribution))
+    # The master shows two ids alike if they differ only in undecodable characters; such ones are sorted with their lifts.
+    found = heavy_keys(rows, lifts, "_key")
+    heavy = [k for k in found if k is None or not {INVALID_CHAR_MARK, REPLACEMENT_CHAR} & set(k)]
+    if not heavy:
+        single = master_from(left_join(rows, lifts, "_key", found), legacy_log)
+        numbered = number_in_order(single, chronological_order(), "row_number")
+        return _in_order(numbered, numbered.count()).select(*MASTER_NAMES, "row_number")
+    many = is_one_of("_key", heavy)
+    others = [k for k in found if k not in heavy]
+    single = master_from(left_join(rows.where(~many), lifts.where(~many), "_key", others), legacy_log)
+    their_lifts = lifts.where(many)
+    sorted_once = single.withColumns({"_copies": F.lit(None).cast("long"), "_rows": F.lit(1).cast("long")}).unionByName(
+        _before_lifts(rows.where(many), their_lifts))
+    numbered = number_in_order(sorted_once, chronological_order(), "_first", weight="_rows")
+    return _with_lifts(numbered, their_lifts)
+
+
+def _before_lifts(rows: DataFrame, lifts: DataFrame) -> DataFrame:
+    """Master rows still without their lifts: equal ones once, with their number and that of the rows they will make."""
+    pads = {c: F.lit(None).cast("string") for c in ATTRIBUTION_COLUMNS}
+    equal = finish_master(conform_current_rows(rows.withColumns(pads))).groupBy(*MASTER_NAMES).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    per_key = F.broadcast(lifts.groupBy("_key").agg(F.count(F.lit(1)).alias("_lifts")))
+    return equal.join(per_key, F.col("omd_id").eqNullSafe(F.col("_key"))).select(
+        *MASTER_NAMES, "_copies", (F.col("_copies") * F.col("_lifts")).alias("_rows"))
+
+
+def _in_order(numbered: DataFrame, total: int) -> DataFrame:
+    """Rows sorted by ``row_number``, in partitions that hold equal shares of the numbers up to ``total``."""
+    parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.floor((F.col("row_number") - 1) * parts / F.lit(max(1, total))).cast("int")
+    return numbered.repartitionById(parts, share).sortWithinPartitions("row_number")
+
+
+def _with_lifts(numbered: DataFrame, lifts: DataFrame) -> DataFrame:
+    """Make the rows that ``numbered`` stands for, in order, each with its lift."""
+    total = numbered.agg(F.sum("_rows")).first()[0]
+    runs = numbered.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rows") - 1, F.lit(RUN_ROWS).cast("long"))))
+    runs = _in_order(runs.withColumn("row_number", F.col("_first") + F.col("_from")), total)
+    last = F.least(F.col("_from") + RUN_ROWS, "_rows") - 1
+    made = runs.withColumn("_at", F.explode(F.sequence("_from", last))).withColumn("_turn", F.floor(F.col("_at") / F.col("_copies")))
+    order = Window.partitionBy("_key").orderBy(*[F.col(c).asc_nulls_last() for c in ATTRIBUTION_COLUMNS])
+    ranked = lifts.select("_key", F.struct(*ATTRIBUTION_COLUMNS).alias("_lift"), (F.row_number().over(order) - 1).cast("long").alias("_rank"))
+    same = F.col("omd_id").eqNullSafe(F.col("_key")) & (F.col("_turn") == F.col("_rank"))
+    value = lambda c: F.when(F.col("_turn").isNull(), F.col(c)).otherwise(F.col(f"_lift.{c}")).alias(c)
+    return made.join(F.broadcast(ranked), same, "left").select(
+        *[value(c) if c in ATTRIBUTION_COLUMNS else c for c in MASTER_NAMES], (F.col("_first") + F.col("_at")).alias("row_number"))
 
 
 def build_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full master: 64 business columns and ``row_number``."""
-    return number_master(master_rows(spark, tables_dir)).select(*MASTER_NAMES, "row_number")
+    return numbered_master(*(read_table(spark, tables_dir, name) for name in ("airing_log", "attribution", "legacy_log")))
 
 
 def conform_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +279,8 @@ def master_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_of(master: DataFrame) -> DataFrame:
-    return master.select(*EXPORT_COLUMNS).orderBy("row_number")
+    """``master``, which is sorted as ``numbered_master`` makes it, in report column order."""
+    return master.select(*EXPORT_COLUMNS)
 
 
 def buy_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every run writes into a fresh folder of its own under the publish root, so a
 failed or rejected run never touches what an earlier run published, and
-nothing is ever overwritten or deleted.  Each intermediate (staging, master)
-is written once and read back, which also cuts the lineage of the later
+nothing is ever overwritten or deleted.  Staging and the sorted master are
+written once and read back, which also cuts the lineage of the later
 steps.  Only one-row verdicts and counts come back to the Spark driver.
 """
 
@@ -24,7 +24,7 @@ from airtrack.functions.text import as_missing
 from airtrack.operators.numbering import number_by_ordinal
 from airtrack.operators.quality import CURRENT_RULES, EARLIER_RULES, rule_counts
 from airtrack.plans.checks import daily_totals_of, gate_of, reconcile_of
-from airtrack.plans.master import MASTER_NAMES, export_of, master_from, number_master
+from airtrack.plans.master import export_of, numbered_master
 from airtrack.plans.outcomes import monthly_grid_changes_of, monthly_grid_from
 from airtrack.plans.reports import weekly_grid_changes_of, weekly_grid_of
 from airtrack.plans.staging import NUMBER_COLUMNS, build_staging
@@ -89,13 +89,12 @@ def write_manifest(spark: SparkSession, folder_dir: str, counts: dict[str, int])
 def publish_reports(master: DataFrame, spark: SparkSession, tables_dir: str, folder_dir: str) -> dict[str, int]:
     """Write the master export, weekly grid and monthly grid under one folder; return their row counts.
 
-    ``master`` is a written, numbered master read back from storage, so the
-    three reports read it instead of rebuilding it.
+    ``master`` is a numbered master.  The grids read its written export instead
+    of making its rows again.
     """
     master_out = _write_parquet(export_of(master), f"{folder_dir}/master")
-    plain = master.select(*MASTER_NAMES)
-    weekly_out = _write_parquet(weekly_grid_changes_of(weekly_grid_of(plain)), f"{folder_dir}/weekly")
-    monthly_out = _write_parquet(monthly_grid_changes_of(monthly_grid_from(spark, tables_dir, plain)), f"{folder_dir}/monthly")
+    weekly_out = _write_parquet(weekly_grid_changes_of(weekly_grid_of(master_out)), f"{folder_dir}/weekly")
+    monthly_out = _write_parquet(monthly_grid_changes_of(monthly_grid_from(spark, tables_dir, master_out)), f"{folder_dir}/monthly")
     counts = {"master": master_out.count(), "weekly": weekly_out.count(), "monthly": monthly_out.count()}
     write_manifest(spark, folder_dir, counts)
     return counts
@@ -112,18 +111,12 @@ def _delivery_folder(spark: SparkSession, source_file: str) -> str:
     return spark.range(1).select(file_tag(F.lit(source_file))).first()[0]
 
 
-def build_and_write_master(staging: DataFrame, legacy: DataFrame, path: str) -> DataFrame:
-    numbered = number_master(master_from(staging, legacy)).select(*MASTER_NAMES, "row_number")
-    return _write_parquet(numbered, path)
-
-
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write master export, weekly and monthly grids under the newest delivery's date folder."""
     airing = read_table(spark, tables_dir, "airing_log")
-    staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
     run = new_run_dir(spark, "bundle")
     folder = _delivery_folder(spark, _newest_file(airing)[0])
-    master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
+    master = numbered_master(airing, read_table(spark, tables_dir, "attribution"), read_table(spark, tables_dir, "legacy_log"))
     counts = publish_reports(master, spark, tables_dir, f"{run}/{folder}")
     return spark.createDataFrame(
         [(name, folder, counts[name]) for name in ("master", "weekly", "monthly")],
@@ -174,9 +167,9 @@ def attributed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits)
         run = new_run_dir(spark, "attributed")
         staged_df = _write_parquet(build_staging(airing, attribution), f"{run}/staging")
         write_csv(csv_ready(staged_df), f"{run}/attributed_delivery")
-        master = build_and_write_master(staged_df, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
+        master = numbered_master(airing, attribution, read_table(spark, tables_dir, "legacy_log"))
         counts = publish_reports(master, spark, tables_dir, f"{run}/{_delivery_folder(spark, source_file)}")
-        staged, master_n = staged_df.count(), master.count()
+        staged, master_n = staged_df.count(), counts["master"]
         weekly_n, monthly_n = counts["weekly"], counts["monthly"]
 
     row = (source_file, repeated, attribution_repeated, format_errors, verdict["latest_spot_date"], passed,
@@ -223,8 +216,7 @@ def rekeyed_delivery_run(spark: SparkSession, tables_dir: str, **gate_limits) ->
         if not check.first()["matches"]:
             raise RuntimeError("the re-keyed file does not hold the delivery's latest airing")
         rekeyed_n = loaded.count()
-        staging = build_staging(airing, read_table(spark, tables_dir, "attribution"))
-        master = build_and_write_master(staging, read_table(spark, tables_dir, "legacy_log"), f"{run}/work/master")
+        master = numbered_master(airing, read_table(spark, tables_dir, "attribution"), read_table(spark, tables_dir, "legacy_log"))
         exported_n = _write_parquet(export_of(master), f"{run}/master_export").count()
         write_manifest(spark, run, {"rekeyed": rekeyed_n, "master_export": exported_n})
 

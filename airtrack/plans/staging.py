@@ -74,7 +74,11 @@ def attach_lift(rows: DataFrame, lifts: DataFrame) -> DataFrame:
 
 def lifted(rows: DataFrame, lifts: DataFrame) -> DataFrame:
     """``rows`` with the lifts of their ``_key``."""
-    return left_join(rows, lifts.select(F.col("omd_id").alias("_key"), *ATTRIBUTION_COLUMNS), "_key")
+    return left_join(rows, keyed_lifts(lifts), "_key")
+
+
+def keyed_lifts(lifts: DataFrame) -> DataFrame:
+    return lifts.select(F.col("omd_id").alias("_key"), *ATTRIBUTION_COLUMNS)
 
 
 def typed_rows(airing_log: DataFrame) -> DataFrame:
