@@ -45,4 +45,5 @@ def test_rows_and_numbers_are_those_of_a_sort_after_the_join(spark, monkeypatch,
     expected = rows.withColumn("row_number", F.row_number().over(Window.orderBy(*master.chronological_order()))).orderBy("row_number")
     assert got == expected.collect()
     assert [r.row_number for r in got] == list(range(1, len(got) + 1))
-    assert sorted_frames[0].count() < len(got) / 2
+    # The 36 lines and 9 lifts without an id make 324 of the rows.
+    assert sorted_frames[0].count() < len(got) - 300
