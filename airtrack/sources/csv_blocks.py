@@ -13,6 +13,7 @@ import csv
 import io
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from airtrack.sources.deliveries import DELIVERED_COLUMNS
 
 COUNTS = "source_file string, block long, quotes long, if_even long, if_odd long, header string"
-ROWS = ", ".join(f"`{c}` string" for c in DELIVERED_COLUMNS) + ", source_file string, line_no long, landed_at timestamp_ntz"
+
+
+def _rows_schema(columns) -> str:
+    return ", ".join(f"`{c}` string" for c in columns) + ", source_file string, line_no long, landed_at timestamp_ntz"
 
 
 def _lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -80,7 +84,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parsed(texts: list[bytes], places: list[int | None]) -> list[list]:
-    """Delivered columns of whole records; '' is NULL, and bytes that aren't UTF-8 become replacement characters."""
+    """The columns at ``places`` of whole records; '' is NULL, and bytes that aren't UTF-8 become replacement characters."""
     text = b"".join(texts).decode("utf-8", "replace")
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     return [
@@ -88,15 +92,17 @@ def _parsed(texts: list[bytes], places: list[int | None]) -> list[list]:
     ]
 
 
-def _header_places(header: str) -> list[int | None]:
+def _header_places(header: str, columns, by_position: bool) -> list[int | None]:
+    if by_position:
+        return list(range(len(columns)))
     names = next(csv.reader(io.StringIO(header, newline="")), [])
-    return [names.index(c) if c in names else None for c in DELIVERED_COLUMNS]
+    return [names.index(c) if c in names else None for c in columns]
 
 
-def _loaded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _loaded(batches: Iterator[pa.RecordBatch], columns, by_position: bool) -> Iterator[pa.RecordBatch]:
     """Rows of whole records, and pieces of those that run over a block's border."""
     csv.field_size_limit(2**31 - 1)
-    schema = pa.schema([*[(c, pa.string()) for c in DELIVERED_COLUMNS], ("source_file", pa.string()), ("line_no", pa.int64()),
+    schema = pa.schema([*[(c, pa.string()) for c in columns], ("source_file", pa.string()), ("line_no", pa.int64()),
                         ("landed_at", pa.timestamp("us")), ("block", pa.int64()), ("piece", pa.binary()), ("header", pa.string())])
     place = landed = header = None
     odd, record, waiting = False, 0, []
@@ -111,7 +117,7 @@ def _loaded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if waiting:
                     yield piece()
                 place, landed, header = now, run.column("landed_at")[0].as_py(), run.column("header")[0].as_py()
-                places = _header_places(header)
+                places = _header_places(header, columns, by_position)
                 odd = bool(run.column("odd")[0].as_py())
                 # ``record`` numbers the record being read; a block that begins inside one goes on with it.
                 record, waiting, torn = run.column("records")[0].as_py(), [], odd
@@ -134,10 +140,10 @@ def _loaded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         first = 2  # the header
                     waiting = []
             if whole:
-                columns = _parsed(whole, places)
-                size = len(columns[0])
+                values = _parsed(whole, places)
+                size = len(values[0])
                 yield pa.RecordBatch.from_arrays([
-                    *[pa.array(c, pa.string()) for c in columns], pa.repeat(pa.scalar(place[0]), size),
+                    *[pa.array(c, pa.string()) for c in values], pa.repeat(pa.scalar(place[0]), size),
                     pa.array(range(first, first + size), pa.int64()), pa.repeat(pa.scalar(landed, pa.timestamp("us")), size),
                     pa.nulls(size, pa.int64()), pa.nulls(size, pa.binary()), pa.nulls(size, pa.string()),
                 ], schema=schema)
@@ -145,22 +151,23 @@ def _loaded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield piece()
 
 
-def _mended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mended(batches: Iterator[pa.RecordBatch], columns, by_position: bool) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for row in batch.to_pylist():
-            columns = _parsed([b"".join(row["pieces"])], _header_places(row["header"]))
+            values = _parsed([b"".join(row["pieces"])], _header_places(row["header"], columns, by_position))
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(c, pa.string()) for c in columns], pa.array([row["source_file"]]), pa.array([row["line_no"]]),
-                 pa.array([row["landed_at"]], pa.timestamp("us"))], [*DELIVERED_COLUMNS, "source_file", "line_no", "landed_at"],
+                [*[pa.array(c, pa.string()) for c in values], pa.array([row["source_file"]]), pa.array([row["line_no"]]),
+                 pa.array([row["landed_at"]], pa.timestamp("us"))], [*columns, "source_file", "line_no", "landed_at"],
             )
 
 
-def load_deliveries(spark: SparkSession, landing: str, table: str | None = None) -> DataFrame:
+def load_deliveries(spark: SparkSession, landing: str, table: str | None = None, columns=DELIVERED_COLUMNS,
+                    by_position: bool = False) -> DataFrame:
     """Write delivered CSV files in a folder (or glob) as a table of ``airing_log`` rows, and read it back.
 
-    Each file's own header says which column is which; a column it lacks is NULL and others are ignored.  Text is kept
-    exactly, only '' reads as NULL, and bytes that aren't UTF-8 become replacement characters.  ``line_no`` counts
+    Each file's own header says which column is which; a column it lacks is NULL and others are ignored.  With
+    ``by_position`` the header is skipped and columns are taken in order.  Text is kept exactly, only '' reads as NULL, and bytes that aren't UTF-8 become replacement characters.  ``line_no`` counts
     records, so a value with line breaks doesn't shift it; the first after the header is 2.  Records of empty values
     count, empty lines between records don't.  ``landed_at`` is the file's modification time.
 
@@ -186,13 +193,25 @@ def load_deliveries(spark: SparkSession, landing: str, table: str | None = None)
     placed = lines.join(F.broadcast(known), (F.col("source_file") == F.col("_file")) & (F.col("block") == F.col("_block")), "left")
     sure = F.when(F.col("records").isNull(), F.raise_error(F.lit("the files were cut into other blocks; load them again")))
     placed.withColumn("records", F.coalesce("records", sure.cast("long"))).drop("_file", "_block").mapInArrow(
-        _loaded, f"{ROWS}, block long, piece binary, header string"
+        partial(_loaded, columns=columns, by_position=by_position), f"{_rows_schema(columns)}, block long, piece binary, header string"
     ).write.parquet(f"{table}/parsed")
 
     parsed = spark.read.parquet(f"{table}/parsed")
     pieces = parsed.where("piece IS NOT NULL").groupBy("source_file", "line_no", "landed_at", "header").agg(
         F.array_sort(F.collect_list(F.struct("block", "piece"))).piece.alias("pieces")  # the pieces of one record
     )
-    pieces.mapInArrow(_mended, ROWS).write.parquet(f"{table}/mended")
-    columns = [F.col(f"`{c}`") for c in (*DELIVERED_COLUMNS, "source_file", "line_no", "landed_at")]
-    return parsed.where("piece IS NULL").select(*columns).unionByName(spark.read.parquet(f"{table}/mended"))
+    mended = pieces.mapInArrow(partial(_mended, columns=columns, by_position=by_position), _rows_schema(columns))
+    mended.write.parquet(f"{table}/mended")
+    wanted = [F.col(f"`{c}`") for c in (*columns, "source_file", "line_no", "landed_at")]
+    return parsed.where("piece IS NULL").select(*wanted).unionByName(spark.read.parquet(f"{table}/mended"))
+
+
+def read_delivery_csv(spark: SparkSession, path: str, columns=DELIVERED_COLUMNS, by_position: bool = False) -> DataFrame:
+    """Read delivered airing CSV text exactly, in file order: header row, every value as text.
+
+    Columns are matched to ``columns`` by their header names, so a delivery that orders its columns differently still
+    lands in the right place; with ``by_position`` they are taken in order, as a positional bulk load does.  Files are
+    read by several tasks each and kept beside the session's checkpoints, as ``load_deliveries`` does it.
+    """
+    loaded = load_deliveries(spark, path, columns=columns, by_position=by_position)
+    return loaded.orderBy("source_file", "line_no").select(*[F.col(f"`{c}`") for c in columns])

@@ -111,41 +111,10 @@ def attribution_scan(attribution: DataFrame) -> DataFrame:
 
 
 def read_delivery_csv(spark: SparkSession, path: str, columns=DELIVERED_COLUMNS, by_position: bool = False) -> DataFrame:
-    """Read delivered airing CSV text exactly: header row, every value as text.
-
-    Columns are matched to ``columns`` by their header names, so a delivery
-    that orders its columns differently still lands in the right place; a
-    column the file lacks reads as NULL and extra columns are ignored.  With
-    ``by_position`` the header is skipped and columns are taken in order, as a
-    positional bulk load does.
-
-    Quoted values may hold commas, doubled quotes and line breaks, so the
-    reader runs in multi-line mode with ``"`` as both quote and escape.
-    Leading and trailing spaces are kept.  ``''`` and NULL both read as NULL.
-    A multi-line CSV file is not splittable, so each file is one task;
-    deliveries are many moderate files rather than one huge one.
-    """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-    )
-    if by_position:
-        df = reader.schema(", ".join(f"`{c}` string" for c in columns)).option("enforceSchema", True).csv(path)
-        present = set(columns)
-    else:
-        df = reader.option("inferSchema", False).csv(path)
-        present = set(df.columns)
-    return df.select([
-        (F.when(F.col(f"`{c}`") == "", F.lit(None).cast("string")).otherwise(F.col(f"`{c}`"))
-         if c in present else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ])
+    """Delivered airing CSV text in file order, every value as text; see ``csv_blocks.read_delivery_csv``."""
+    from airtrack.sources import csv_blocks  # it builds on this module
+
+    return csv_blocks.read_delivery_csv(spark, path, columns, by_position)
 
 
 def delivery_lines(files: DataFrame) -> DataFrame:

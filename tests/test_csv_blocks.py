@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from airtrack.sources.csv_blocks import load_deliveries
+from airtrack.sources.csv_blocks import load_deliveries, read_delivery_csv
 from airtrack.sources.deliveries import DELIVERED_COLUMNS
 
 
@@ -36,3 +36,11 @@ def test_records_over_block_borders_are_read_whole(spark, scratch, tmp_path, sma
     assert spark.read.parquet(f"{scratch}/loaded-{len(line_end)}/blocks").count() > 20
     rows = [tuple(r)[:-1] for r in loaded.collect()]
     assert len(rows) == 2 * 298 and set(rows) == expected
+
+
+def test_one_file_is_read_by_several_tasks_and_in_order(spark, tmp_path, small_blocks):
+    with open(tmp_path / "Spot Log 2019-06-10.csv", "w", newline="", encoding="utf-8") as out:
+        csv.writer(out).writerows([("omd_id", "network"), *[(i, "two\nlines") for i in range(2000)]])
+    rows = read_delivery_csv(spark, str(tmp_path), columns=("network", "omd_id"))
+    assert len(rows.inputFiles()) > 1
+    assert [tuple(r) for r in rows.collect()] == [("two\nlines", str(i)) for i in range(2000)]
